@@ -46,26 +46,20 @@ def _windowed(readings: DataFrame, window: WindowSpec, min_end: str | None) -> D
     return w
 
 
-def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
-                    critical: list[str] = CRITICAL, min_end: str | None = None) -> DataFrame:
-    """Exact per-window sums and counts from which the summary is finished.
-
-    ``readings`` has the columns of ``readings.health_readings``. When
-    ``min_end`` names a column, a reading only counts in windows that end
-    after that column's value (null: every window); the streaming jobs use
-    it to drop readings that arrive after their window was closed.
-    """
-    cols = [
+def health_inputs(critical: list[str] = CRITICAL) -> list:
+    """Per-reading columns the health aggregate consumes."""
+    return [
         "license_plate", "event_ms", "seq", "type",
         to_units("tyre_pressure").alias("tyre_u"),
         F.col("engine_status").isin(critical).alias("engine_crit"),
         F.col("brake_status").isin(critical).alias("brake_crit"),
         F.when(F.col("has_battery"), to_units("battery_temperature")).alias("battery_u"),
     ]
-    if min_end is not None:
-        cols.append(min_end)
-    w = _windowed(readings.select(*cols), window, min_end)
-    return w.groupBy(*KEYS).agg(
+
+
+def health_aggregates() -> list:
+    """Exact, mergeable per-window aggregates (sums, counts and the last reading's type)."""
+    return [
         F.sum("tyre_u").alias("tyre_sum"),
         F.count("tyre_u").alias("tyre_n"),
         F.count_if("engine_crit").alias("count_engine_stat"),
@@ -73,7 +67,23 @@ def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
         F.sum("battery_u").alias("battery_sum"),
         F.count("battery_u").alias("battery_n"),
         F.max_by("type", F.struct("event_ms", "seq")).alias("type"),
-    )
+    ]
+
+
+def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
+                    critical: list[str] = CRITICAL, min_end: str | None = None) -> DataFrame:
+    """Exact per-window sums and counts from which the summary is finished.
+
+    ``readings`` has the columns of ``readings.health_readings``. When
+    ``min_end`` names a column, a reading only counts in windows that end
+    after that column's value (null: every window); the lateness-aware jobs
+    use it to drop readings that arrive after their window was closed.
+    """
+    cols = health_inputs(critical)
+    if min_end is not None:
+        cols.append(min_end)
+    w = _windowed(readings.select(*cols), window, min_end)
+    return w.groupBy(*KEYS).agg(*health_aggregates())
 
 
 def _flags(p: DataFrame, t: HealthThresholds) -> DataFrame:
