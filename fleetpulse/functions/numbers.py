@@ -19,7 +19,9 @@ UNIT = 10 ** UNIT_DIGITS
 def to_units(c) -> Column:
     """Value scaled to micro-units as a long (null stays null, overflow gives null)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c.cast("double") * float(UNIT)).try_cast("long")
+    # Values carry at most a few decimals, so the scaled double sits next to
+    # an integer and nearest-integer rounding (rint) is exact.
+    return F.rint(c.cast("double") * float(UNIT)).try_cast("long")
 
 
 def threshold_units(value: float) -> int:

@@ -26,9 +26,14 @@ from .ordered import bucket_width, prior_max
 GATE = "_min_window_end"
 
 
-def with_prior_max(readings: DataFrame, order: list[str], bucket_col: str, out: str = "prior_max") -> DataFrame:
-    """Attach M, the largest event_ms among readings strictly earlier in arrival ``order``."""
-    width = bucket_width(readings, bucket_col)
+def with_prior_max(readings: DataFrame, order: list[str], bucket_col: str, width: int | None = None,
+                   out: str = "prior_max") -> DataFrame:
+    """Attach M, the largest event_ms among readings strictly earlier in arrival ``order``.
+
+    Pass ``width`` computed on the source table's ordering column to avoid
+    evaluating the readings twice.
+    """
+    width = width or bucket_width(readings, bucket_col)
     return prior_max(readings, "event_ms", order, bucket_col, width, out=out)
 
 

@@ -15,6 +15,8 @@ aggregate.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,34 @@ def _windowed(readings: DataFrame, window: WindowSpec, min_end: str | None) -> D
     return w
 
 
+TYPES = ["termic", "hybrid", "electric"]
+_SEQ_SPAN = 10 ** 20
+
+
+def last_reading_key() -> Column:
+    """One decimal that orders readings by (event_ms, seq) and carries the powertrain code.
+
+    ``event_ms * 10^21 + seq * 10 + code``: a plain ``max`` of it finds the
+    last reading, and keeps the aggregate hash-based (a fixed-width buffer),
+    where ``max_by`` over a struct would force a sort-based aggregate.
+    Requires 0 <= seq < 10^20.
+    """
+    code = F.array_position(F.array(*[F.lit(t) for t in TYPES]), F.col("type")) - 1
+    dec = "decimal(38,0)"
+    return (F.col("event_ms").cast(dec) * F.lit(Decimal(_SEQ_SPAN * 10)).cast(dec)
+            + F.coalesce(F.col("seq"), F.lit(0)).cast(dec) * F.lit(10).cast(dec) + code.cast(dec)).cast(dec)
+
+
+def type_of_key(key: Column) -> Column:
+    """Powertrain of the reading a ``last_reading_key`` belongs to."""
+    code = F.pmod(key, F.lit(10).cast("decimal(38,0)")).cast("int")
+    return F.element_at(F.array(*[F.lit(t) for t in TYPES]), code + 1)
+
+
 def health_inputs(critical: list[str] = CRITICAL) -> list:
     """Per-reading columns the health aggregate consumes."""
     return [
-        "license_plate", "event_ms", "seq", "type",
+        "license_plate", last_reading_key().alias("last_key"),
         to_units("tyre_pressure").alias("tyre_u"),
         F.col("engine_status").isin(critical).alias("engine_crit"),
         F.col("brake_status").isin(critical).alias("brake_crit"),
@@ -66,7 +92,7 @@ def health_aggregates() -> list:
         F.count_if("brake_crit").alias("count_brake_stat"),
         F.sum("battery_u").alias("battery_sum"),
         F.count("battery_u").alias("battery_n"),
-        F.max_by("type", F.struct("event_ms", "seq")).alias("type"),
+        F.max("last_key").alias("last_key"),
     ]
 
 
@@ -79,11 +105,16 @@ def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
     after that column's value (null: every window); the lateness-aware jobs
     use it to drop readings that arrive after their window was closed.
     """
-    cols = health_inputs(critical)
+    cols = ["event_ms", *health_inputs(critical)]
     if min_end is not None:
         cols.append(min_end)
-    w = _windowed(readings.select(*cols), window, min_end)
-    return w.groupBy(*KEYS).agg(*health_aggregates())
+    w = _windowed(readings.select(*cols), window, min_end).drop("event_ms")
+    return with_type(w.groupBy(*KEYS).agg(*health_aggregates()))
+
+
+def with_type(partials: DataFrame) -> DataFrame:
+    """Decode the last reading's powertrain from the aggregated key."""
+    return partials.withColumn("type", type_of_key(F.col("last_key"))).drop("last_key")
 
 
 def _flags(p: DataFrame, t: HealthThresholds) -> DataFrame:

@@ -13,6 +13,7 @@ from .readings import CM, powertrain_type
 from .windows import expand_windows
 
 ZONE = "Europe/Rome"
+EPISODE_BUCKET_MS = 86_400_000
 
 
 def fleet_activity_hourly(telemetry: DataFrame) -> DataFrame:
@@ -104,7 +105,9 @@ def alarm_episodes(summary: DataFrame, slide_ms: int = 5000) -> DataFrame:
     marked = feeds.join(prev, ["license_plate", "alarm_kind", "window_start"], "left")
     marked = marked.withColumn("is_start", F.col("_has_prev").isNull()).drop("_has_prev")
     marked = marked.withColumn("start_value", F.when(F.col("is_start"), F.col("window_start")))
-    width = bucket_width(marked, "window_start", min_width=slide_ms)
+    # Window starts are unique per plate and kind, so a day bucket holds at
+    # most 86_400_000 / slide rows whatever the data volume.
+    width = EPISODE_BUCKET_MS
     j = last_known(marked, ["license_plate", "alarm_kind"], ["window_start"], "window_start", width,
                    ["start_value"], "is_start")
     return j.groupBy("license_plate", "alarm_kind", F.col("last_start_value").alias("episode_start")).agg(

@@ -10,14 +10,15 @@ from ..functions.json import is_json_object, payload_text
 from ..operators import arrival as A
 from ..operators import health as H
 from ..operators.ingest import drop_redeliveries, payload_readings, routed_topics
+from ..operators.ordered import bucket_width
 from ..operators.readings import health_readings
 from ..schemas import DEVICE_TOPICS, PROCESSING_DATA_TOPICS
 from ..sources import tables as T
 
 
 def _telemetry_with_m(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = health_readings(T.telemetry(spark, data_dir))
-    return A.with_prior_max(r, ["seq"], "seq")
+    t = T.telemetry(spark, data_dir)
+    return A.with_prior_max(health_readings(t), ["seq"], "seq", bucket_width(t, "seq"))
 
 
 def health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +52,15 @@ def health_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final health windows of the edge job over the processing data topics of the broker log."""
-    rec = T.broker_records(spark, data_dir).filter(F.col("topic").isin(PROCESSING_DATA_TOPICS))
+    log = T.broker_records(spark, data_dir)
+    width = bucket_width(log.select(F.unix_micros("timestamp").alias("us")), "us")
+    rec = log.filter(F.col("topic").isin(PROCESSING_DATA_TOPICS))
     rec = rec.withColumn("value_text", payload_text("value")).filter(is_json_object("value_text"))
     r = rec.select(*payload_readings(F.col("value_text"), [
         F.col("timestamp").alias("broker_ts"), "topic", "partition", "offset",
         F.unix_micros("timestamp").alias("arrival_us")]))
     r = r.withColumn("seq", F.col("offset"))
-    m = A.with_prior_max(r, ["broker_ts", "topic", "partition", "offset"], "arrival_us")
+    m = A.with_prior_max(r, ["broker_ts", "topic", "partition", "offset"], "arrival_us", width)
     return A.gated_health(m, DISORDER_MS + LATENESS_MS)
 
 
@@ -77,10 +80,10 @@ def bridge_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_health_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device messages through the bridge into final health windows of the processing topics."""
-    fwd = bridge_forwarded(T.device_messages(spark, data_dir))
-    fwd = fwd.withColumn("_topics", routed_topics("topic"))
+    msgs = T.device_messages(spark, data_dir)
+    fwd = bridge_forwarded(msgs).withColumn("_topics", routed_topics("topic"))
     tele = fwd.filter(F.exists("_topics", lambda t: t.isin(PROCESSING_DATA_TOPICS)))
     tele = tele.filter(is_json_object("value_text"))
     r = tele.select(*payload_readings(F.col("value_text"), ["seq"]))
-    m = A.with_prior_max(r, ["seq"], "seq")
+    m = A.with_prior_max(r, ["seq"], "seq", bucket_width(msgs, "seq"))
     return A.gated_health(m, DISORDER_MS + LATENESS_MS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import HEALTH_WINDOW, HealthThresholds, WindowSpec
-from ..operators.health import finish_summary, health_aggregates, health_inputs
+from ..operators.health import finish_summary, health_aggregates, health_inputs, with_type
 
 
 def health_windows_stream(readings: DataFrame, delay_ms: int | None,
@@ -28,7 +28,7 @@ def health_windows_stream(readings: DataFrame, delay_ms: int | None,
     w = F.window("event_time", f"{window.size_ms} milliseconds", f"{window.slide_ms} milliseconds")
     agg = r.groupBy("license_plate", w.alias("w")).agg(*health_aggregates())
     agg = agg.select("*", F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"))
-    return finish_summary(agg.drop("w"), thresholds)
+    return finish_summary(with_type(agg.drop("w")), thresholds)
 
 
 def sliding_count_stream(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW) -> DataFrame:
