@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import is_json_object, numeric_text, payload_text
+from ..functions.json import is_json_object, numeric_text, payload_text, string_at, variant_of
 from ..functions.time import epoch_ms, epoch_timestamp
 from ..schemas import ALARM_PAYLOAD, ALARM_TOPICS, TELEMETRY_PAYLOAD, TELEMETRY_ROW, TELEMETRY_TOPICS
 from .readings import CM, battery_temperature, powertrain_type
@@ -116,9 +116,10 @@ def parse_alarm_records(records: DataFrame) -> DataFrame:
     armed = numeric_text(F.col("p")["created_at"])
     d = d.filter(fired.isNotNull() & armed.isNotNull())
     info = F.col("p")["info_autobus"]
+    v = variant_of(F.col("value_text"))
     return d.select(
         "topic", "partition", "offset",
-        F.col("p")["type"].alias("type"), F.col("p")["license_plate"].alias("license_plate"),
+        string_at(v, "$.type").alias("type"), string_at(v, "$.license_plate").alias("license_plate"),
         epoch_timestamp(armed).alias("created_at"), epoch_timestamp(fired).alias("fired_at"),
         info["gps"]["latitude"].alias("latitude"), info["gps"]["longitude"].alias("longitude"),
         info["num_psg"].alias("num_psg"))
