@@ -198,15 +198,18 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     plain = m.filter(~F.col("dup")).select("mid", F.col("seq").alias("pseq"), F.col("t").alias("pt"))
     dups = m.filter(F.col("dup"))
     bucket = lambda c: F.floor(F.col(c) / horizon_ms).cast("long")
-    near = plain.withColumn("_b", bucket("pt")).withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
-    d = dups.withColumn("_b", bucket("t"))
-    shadow = d.join(near, ["mid", "_b"]).filter(
+    # Copies are few: replicate them into their own and the previous time
+    # bucket, and leave the large unflagged side as it is.
+    probe = dups.select("seq", "mid", "t").withColumn("_b", bucket("t"))
+    probe = probe.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") - 1)))
+    near = plain.withColumn("_b", bucket("pt"))
+    shadow = probe.join(near, ["mid", "_b"]).filter(
         (F.col("pseq") < F.col("seq")) & (F.col("t") - F.col("pt") <= horizon_ms)).select("seq").distinct()
-    open_dups = d.join(shadow, "seq", "left_anti").drop("_b")
+    open_dups = dups.select("seq", "mid", "t").join(shadow, "seq", "left_anti")
     # Copies not shadowed by an unflagged message may still be shadowed by an
     # earlier kept copy of the same id: replay those per id in arrival order.
     replay = open_dups.select("mid", "seq", "t", F.lit(False).alias("anchor"))
     kept_dups = replay.groupBy("mid").applyInPandas(
         lambda pdf: _greedy_keep(pdf, horizon_ms), "seq long")
-    keep_seq = m.filter(~F.col("dup")).select("seq").unionByName(kept_dups)
-    return m.join(keep_seq, "seq", "left_semi").drop("t")
+    kept = dups.join(kept_dups, "seq", "left_semi")
+    return m.filter(~F.col("dup")).unionByName(kept).drop("t")
