@@ -158,3 +158,17 @@ def test_dashboard_times_follow_daylight_saving(spark):
     assert r.tyre_pressure == "3.0 bar" and r.engine_alarm == "!!! ALLARME !!!" and r.tyre_alarm == "Falso"
     assert r.battery_temp == "" and r.battery_alarm == ""
     assert all(v == "" for k, v in rows[2].asDict().items() if k not in ("partition", "offset"))
+
+
+def test_live_dashboard_stream_frame_equals_batch(spark, sf_mid):
+    from fleetpulse.schemas import DASHBOARD_TOPIC
+    from fleetpulse.streaming.dashboard import start_live_dashboard
+    run = run_folder(spark, "dash-test")
+    summaries = D.parse_summaries(spark.read.parquet(f"{sf_mid}/broker_records.parquet"), DASHBOARD_TOPIC)
+    summaries.drop("topic").write.parquet(f"{run}/in")
+    frames = []
+    q = start_live_dashboard(table_stream(spark, f"{run}/in"), f"{run}/state", f"{run}/ck",
+                             lambda f: frames.append(spark_rows(f, DB.LIVE_COLUMNS)), available_now=True)
+    q.awaitTermination()
+    want = spark_rows(DB.live_dashboard(summaries), DB.LIVE_COLUMNS)
+    assert frames and sorted(frames[-1], key=repr) == sorted(want, key=repr)
