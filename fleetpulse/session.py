@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; give it a
+        # fresh folder of its own so that writing jobs can run.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
