@@ -46,3 +46,17 @@ def test_stream_equals_batch(spark, sf_small):
     a = sorted(spark_rows(streams.stream_equals_batch(spark, sf_small), cols), key=repr)
     b = sorted(spark_rows(health.vehicle_health(spark, sf_small), cols), key=repr)
     assert a == b
+
+
+def test_fleet_activity_hourly_matches_sql(spark, odd_dir):
+    from fleetpulse.plans import reports
+    assert_same(reports.fleet_activity_hourly(spark, odd_dir), duck(odd_dir), _sql("fleet_activity_hourly.sql"))
+
+
+def test_alarm_rate_windows_matches_sql(spark, odd_dir):
+    from fleetpulse.plans import reports
+    assert_same(reports.alarm_rate_windows(spark, odd_dir), duck(odd_dir), _sql("alarm_rate_windows.sql"))
+
+
+def test_avg_battery_temp_matches_sql(spark, odd_dir):
+    assert_same(health.avg_battery_temp(spark, odd_dir), duck(odd_dir), _sql("avg_battery_temp.sql"))
