@@ -197,7 +197,10 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     m = messages.withColumn("t", F.unix_millis("received_at"))
     plain = m.filter(~F.col("dup")).select("mid", F.col("seq").alias("pseq"), F.col("t").alias("pt"))
     dups = m.filter(F.col("dup"))
-    bucket = lambda c: F.floor(F.col(c) / horizon_ms).cast("long")
+
+    def bucket(c: str) -> Column:
+        return F.floor(F.col(c) / horizon_ms).cast("long")
+
     # Copies are few: replicate them into their own and the previous time
     # bucket, and leave the large unflagged side as it is.
     probe = dups.select("seq", "mid", "t").withColumn("_b", bucket("t"))

@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from fleetpulse.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -19,6 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from fleetpulse.session import build_session
+
     s = build_session("local[4]", shuffle_partitions=4, app="fleetpulse-tests")
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):

@@ -27,7 +27,6 @@ def test_flagship_reads_only_needed_fields(spark, sf_small):
 
 
 def test_backfill_pushes_the_day_into_the_scan(spark, sf_small):
-    from fleetpulse.operators.readings import health_readings  # noqa: F401
     import fleetpulse.plans.streams as S
     lo, hi = S._local_day_bounds_ms(dt.date(2026, 3, 29), "Europe/Rome")
     assert hi - lo == 23 * 3600 * 1000  # the clock change shortens the day
