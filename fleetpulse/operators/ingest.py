@@ -166,22 +166,17 @@ def decode_json_readings(df: DataFrame, col: str = "json") -> DataFrame:
 # --- redelivery filter -------------------------------------------------------
 
 def _greedy_keep(pdf: pd.DataFrame, horizon_ms: int) -> pd.DataFrame:
-    """Keep a flagged copy only if no kept message of its id arrived within the horizon."""
+    """Of one id's open copies in arrival order, keep each unless a kept one came within the horizon."""
     pdf = pdf.sort_values("seq", kind="stable")
     last_kept = None
     keep = []
-    for t, anchor in zip(pdf["t"].tolist(), pdf["anchor"].tolist()):
-        if anchor:
-            last_kept = t if last_kept is None else max(last_kept, t)
-            keep.append(False)
-            continue
+    for t in pdf["t"].tolist():
         if last_kept is not None and t - last_kept <= horizon_ms:
             keep.append(False)
         else:
             keep.append(True)
             last_kept = t
-    out = pdf.loc[keep, ["seq"]]
-    return out
+    return pdf.loc[keep, ["seq"]]
 
 
 def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
@@ -211,7 +206,7 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     open_dups = dups.select("seq", "mid", "t").join(shadow, "seq", "left_anti")
     # Copies not shadowed by an unflagged message may still be shadowed by an
     # earlier kept copy of the same id: replay those per id in arrival order.
-    replay = open_dups.select("mid", "seq", "t", F.lit(False).alias("anchor"))
+    replay = open_dups.select("mid", "seq", "t")
     kept_dups = replay.groupBy("mid").applyInPandas(
         lambda pdf: _greedy_keep(pdf, horizon_ms), "seq long")
     kept = dups.join(kept_dups, "seq", "left_semi")
