@@ -91,8 +91,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                found = np.bincount(_unpacked(packed), minlength=len(total))
+            packed = batch.column(0).to_pylist()
+            for start in range(0, len(packed), 500):
+                found = np.bincount(np.concatenate([_unpacked(x) for x in packed[start: start + 500]]), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
