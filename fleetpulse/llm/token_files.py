@@ -32,10 +32,25 @@ _MARKS = re.compile(rb"([a-z])([.,;:!?#$%&*])")
 @lru_cache(maxsize=1)
 def _tokenizer(content: bytes) -> WordCache:
     library = tokenizers.Tokenizer.from_str(content.decode())
+    between, mark = next(((i, t.content) for i, t in library.get_added_tokens_decoder().items() if t.special), (None, None))
 
-    def encode(words: list[bytes]) -> list[bytes]:
+    def encode_each(words: list[bytes]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
 
+    def encode(words: list[bytes]) -> list[bytes]:
+        """Encode 200 words in one text, with a special token behind each, which costs less than 200 texts."""
+        if mark is None or any(mark[:2].encode() in w for w in words):
+            return encode_each(words)
+        found = []
+        texts = [(b"".join(w + mark.encode() for w in words[i: i + 200])).decode() for i in range(0, len(words), 200)]
+        for text in library.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(text.ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for end in np.flatnonzero(ids == between).tolist():
+                found.append(raw[4 * start: 4 * end])
+                start = end + 1
+        return found
+
     return WordCache(encode)
 
 
