@@ -12,6 +12,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.frames import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -122,7 +124,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule,
     Positions count characters from 0 and ends are exclusive. Spans of one rule never
     overlap, those of different rules may. A null text has none.
     """
-    hits = candidates(docs, text_column, rules)
+    hits = stored(candidates(docs, text_column, rules), "candidates")    # a plain table, so that the join can split many equal texts
     joined = docs.withColumn("_key", F.xxhash64(text_column)).join(
         hits.select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds")).hint("shuffle_hash"), "_key", "left")
     text = F.coalesce(text_column, F.lit(""))
