@@ -171,9 +171,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketches = stored(map_slices(texts, lambda batch: _sketched(batch, carried),
                                  f"{schema}, set_id long, n_shingles long, bands array<long>"), "sketches")
     groups = connected_components(_links(docs, sketches, id_column, text_column))
-    rows = sketches.drop("bands").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "group_key", F.coalesce("component", "set_id")).drop("component", "set_id")
-    least = rows.filter("group_key is not null").groupBy("group_key").agg(F.min(id_column).alias("_least"))
+    rows = stored(sketches.drop("bands").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "group_key", F.coalesce("component", "set_id")).drop("component", "set_id"), "grouped")
+    # Both sides are plain tables, so that the join can split a large group.
+    least = stored(rows.filter("group_key is not null").groupBy("group_key").agg(F.min(id_column).alias("_least")), "least-ids")
     return rows.join(least, "group_key", "left").withColumn(
         "component_id", F.when(F.col("group_key").isNull(), F.col(id_column)).otherwise(F.col("_least"))).select(
         id_column, *carry, "n_shingles", "component_id",
