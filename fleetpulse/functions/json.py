@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 
 
 def payload_text(c) -> Column:
-    """Binary payload decoded as UTF-8 text (null stays null)."""
+    """Binary payload as text; null when it is null or not valid UTF-8."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.decode(c, "UTF-8")
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object (false for arrays, scalars and broken JSON)."""
+    """True when the whole text is one JSON object (false for arrays, scalars and broken JSON).
+
+    Spark's JSON functions stop at the end of the first value, so the text is
+    also read as the only item of an array and the only field of an object,
+    where anything behind the object breaks the syntax.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
+    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
 
 
 def numeric_text(text_field) -> Column:
-    """A JSON number or numeric string, read as double; null for anything else."""
+    """A JSON number or numeric string, read as double; null for anything else, also for ``NaN`` or ``12d``."""
     c = F.col(text_field) if isinstance(text_field, str) else text_field
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

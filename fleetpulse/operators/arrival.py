@@ -21,19 +21,17 @@ from pyspark.sql import functions as F
 from ..config import DISORDER_MS, HEALTH_WINDOW, LATENESS_MS, PROFILE_DISORDER_MS, PROFILE_WINDOW, HealthThresholds
 from ..functions.time import utc_day
 from .health import PROFILE_COLUMNS, finish_summary, health_partials, profile_alert_kinds, vehicle_health_profile
-from .ordered import bucket_width, prior_max
+from .ordered import prior_max
 
 GATE = "_min_window_end"
 
 
-def with_prior_max(readings: DataFrame, order: list[str], bucket_col: str, width: int | None = None,
+def with_prior_max(readings: DataFrame, order: list[str], bucket_col: str, width: int,
                    out: str = "prior_max") -> DataFrame:
     """Attach M, the largest event_ms among readings strictly earlier in arrival ``order``.
 
-    Pass ``width`` computed on the source table's ordering column to avoid
-    evaluating the readings twice.
+    ``width`` is the span of ``bucket_col`` that one task handles.
     """
-    width = width or bucket_width(readings, bucket_col)
     return prior_max(readings, "event_ms", order, bucket_col, width, out=out)
 
 

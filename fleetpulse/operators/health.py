@@ -50,6 +50,7 @@ def _windowed(readings: DataFrame, window: WindowSpec, min_end: str | None) -> D
 
 TYPES = ["termic", "hybrid", "electric"]
 _SEQ_SPAN = 10 ** 20
+_TIME_SPAN = 9 * 10 ** 16
 
 
 def last_reading_key() -> Column:
@@ -58,11 +59,13 @@ def last_reading_key() -> Column:
     ``event_ms * 10^21 + seq * 10 + code``: a plain ``max`` of it finds the
     last reading, and keeps the aggregate hash-based (a fixed-width buffer),
     where ``max_by`` over a struct would force a sort-based aggregate.
-    Requires 0 <= seq < 10^20.
+    Requires 0 <= seq < 10^20. Times of 17 digits and more, which only broken
+    clocks send, keep the part that orders readings within a window.
     """
     code = F.array_position(F.array(*[F.lit(t) for t in TYPES]), F.col("type")) - 1
     dec = "decimal(38,0)"
-    return (F.col("event_ms").cast(dec) * F.lit(Decimal(_SEQ_SPAN * 10)).cast(dec)
+    ms = F.when(F.abs("event_ms") < _TIME_SPAN, F.col("event_ms")).otherwise(F.pmod("event_ms", F.lit(_TIME_SPAN)))
+    return (ms.cast(dec) * F.lit(Decimal(_SEQ_SPAN * 10)).cast(dec)
             + F.coalesce(F.col("seq"), F.lit(0)).cast(dec) * F.lit(10).cast(dec) + code.cast(dec)).cast(dec)
 
 
@@ -255,11 +258,6 @@ def profile_alerts(profile: DataFrame, rules: dict = PROFILE_ALERTS) -> DataFram
                           F.explode(profile_alert_kinds(profile, rules)).alias("alert_kind"))
 
 
-def profile_alert_feed(profile: DataFrame, kind: str, rules: dict = PROFILE_ALERTS) -> DataFrame:
-    """The profile windows of a single alert feed."""
-    return profile.filter(F.array_contains(profile_alert_kinds(profile, rules), kind))
-
-
 def alarm_feeds(summary: DataFrame) -> DataFrame:
     """One row per window and alarm kind whose flag is true (a window may be in several)."""
     kinds = F.array(*[F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(k)) for k, c in ALARM_KINDS])

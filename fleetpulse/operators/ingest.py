@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,19 +49,25 @@ def flatten_payload(decoded: DataFrame, keys: list[str]) -> DataFrame:
     p = F.col("payload")
     cm = p[CM]
     fuel = F.when(cm["termic"].isNotNull(), cm["termic"]["fuel_level"]).otherwise(cm["hybrid"]["fuel_level"])
+    v = variant_of("value_text")
+
+    def text_at(path: str, read: Column) -> Column:
+        """The field if it is a JSON string; an object that repeats a key has no variant and keeps what was read."""
+        return F.when(v.isNull(), read).otherwise(string_at(v, path))
+
     battery_level = F.when(cm["hybrid"].isNotNull(), cm["hybrid"]["battery_level"]).otherwise(
         cm["electric"]["battery_level"])
     return decoded.select(
         *keys,
-        p["license_plate"].alias("license_plate"),
+        text_at("$.license_plate", p["license_plate"]).alias("license_plate"),
         epoch_ms("ts").alias("event_ms"),
         powertrain_type(cm).alias("type"),
         cm["gps"]["latitude"].alias("latitude"),
         cm["gps"]["longitude"].alias("longitude"),
         cm["speed"].alias("speed"),
         cm["tyre_pressure"].alias("tyre_pressure"),
-        cm["brake_status"].alias("brake_status"),
-        cm["engine_status"].alias("engine_status"),
+        text_at("$.collected_metrics.brake_status", cm["brake_status"]).alias("brake_status"),
+        text_at("$.collected_metrics.engine_status", cm["engine_status"]).alias("engine_status"),
         cm["num_psg"].alias("num_psg"),
         cm["environmental"]["temperature"].alias("temperature"),
         cm["environmental"]["humidity"].alias("humidity"),
@@ -165,36 +171,37 @@ def decode_json_readings(df: DataFrame, col: str = "json") -> DataFrame:
 
 # --- redelivery filter -------------------------------------------------------
 
-def _greedy_keep(pdf: pd.DataFrame, horizon_ms: int) -> pd.DataFrame:
+def _greedy_keep(pdf: pd.DataFrame, horizon_us: int) -> pd.DataFrame:
     """Of one id's open copies in arrival order, keep each unless a kept one came within the horizon."""
     pdf = pdf.sort_values("seq", kind="stable")
     last_kept = None
     keep = []
     for t in pdf["t"].tolist():
-        if last_kept is not None and t - last_kept <= horizon_ms:
-            keep.append(False)
-        else:
-            keep.append(True)
+        shadowed = last_kept is not None and 0 <= t - last_kept <= horizon_us
+        keep.append(not shadowed)
+        if not shadowed:
             last_kept = t
     return pdf.loc[keep, ["seq"]]
 
 
 def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
-    """Drop messages flagged ``dup`` whose id had a kept message within the horizon before them.
+    """Drop messages flagged ``dup`` that follow a kept message with their id by 0 to 20 s.
 
     Messages without the flag are always kept. Most flagged copies follow
     their original closely: a bucketed equi-join on (mid, time bucket)
     against unflagged messages settles them without any ordering. Only the
     few copies left over need the sequential rule (a kept copy shadows later
-    copies; dropped ones do not renew the horizon); they are replayed per id
-    together with the unflagged messages that can still shadow them.
+    copies; dropped ones do not renew the horizon). Copies of an id are replayed
+    in pieces that lie further apart than the horizon, so that a piece stays
+    small however long the history is.
     """
-    m = messages.withColumn("t", F.unix_millis("received_at"))
+    horizon_us = horizon_ms * 1000
+    m = messages.withColumn("t", F.unix_micros("received_at"))
     plain = m.filter(~F.col("dup")).select("mid", F.col("seq").alias("pseq"), F.col("t").alias("pt"))
     dups = m.filter(F.col("dup"))
 
     def bucket(c: str) -> Column:
-        return F.floor(F.col(c) / horizon_ms).cast("long")
+        return F.floor(F.col(c) / horizon_us).cast("long")
 
     # Copies are few: replicate them into their own and the previous time
     # bucket, and leave the large unflagged side as it is.
@@ -202,12 +209,14 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     probe = probe.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") - 1)))
     near = plain.withColumn("_b", bucket("pt"))
     shadow = probe.join(near, ["mid", "_b"]).filter(
-        (F.col("pseq") < F.col("seq")) & (F.col("t") - F.col("pt") <= horizon_ms)).select("seq").distinct()
+        (F.col("pseq") < F.col("seq")) & (F.col("t") - F.col("pt")).between(0, horizon_us)).select("seq").distinct()
     open_dups = dups.select("seq", "mid", "t").join(shadow, "seq", "left_anti")
-    # Copies not shadowed by an unflagged message may still be shadowed by an
-    # earlier kept copy of the same id: replay those per id in arrival order.
-    replay = open_dups.select("mid", "seq", "t")
-    kept_dups = replay.groupBy("mid").applyInPandas(
-        lambda pdf: _greedy_keep(pdf, horizon_ms), "seq long")
-    kept = dups.join(kept_dups, "seq", "left_semi")
+    in_order = Window.partitionBy("mid").orderBy("seq")
+    latest = F.max("t").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = open_dups.withColumn("_apart", F.coalesce(F.col("t") - latest > horizon_us, F.lit(True)).cast("int"))
+    pieces = apart.withColumn("_piece", F.sum("_apart").over(in_order))
+    sized = pieces.withColumn("_copies", F.count("*").over(Window.partitionBy("mid", "_piece")))
+    replayed = sized.filter("_copies > 1").select("mid", "_piece", "seq", "t").groupBy("mid", "_piece").applyInPandas(
+        lambda pdf: _greedy_keep(pdf, horizon_us), "seq long")
+    kept = dups.join(sized.filter("_copies = 1").select("seq").unionByName(replayed), "seq", "left_semi")
     return m.filter(~F.col("dup")).unionByName(kept).drop("t")

@@ -5,8 +5,8 @@ one task; the placeholder plate that misconfigured devices send can hold a
 large share of all rows. The helpers here split each key's order into
 buckets (ranges of the ordering column), run the window function per
 (key, bucket), and carry what crosses a bucket edge through a small table
-with one row per (key, bucket). Its size is bounded by the number of buckets,
-which ``bucket_width`` caps, never by the number of rows.
+with one row per (key, bucket). Bucket widths are fixed, so a single far-off
+value only adds a bucket.
 """
 
 from __future__ import annotations
@@ -14,19 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1 << 14
-
-
-def bucket_width(df: DataFrame, col: str, max_buckets: int = MAX_BUCKETS, min_width: int = 1) -> int:
-    """Width of ordering-column buckets so that at most ``max_buckets`` cover its range.
-
-    Runs one tiny aggregate (min and max of a single column).
-    """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return max(1, min_width)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(min_width, -(-span // max_buckets), 1)
+HOUR_MS = 3_600_000
+SEQ_BUCKET = 50_000     # arrival numbers in one bucket
 
 
 def _bucket(col: str, width: int) -> Column:
@@ -40,8 +29,7 @@ def prior_max(df: DataFrame, value: str, order: list[str], bucket_col: str, widt
     With a single ``order`` column, rows sharing its value are simultaneous
     and see the same result; with several columns the order must be unique.
     ``bucket_col`` is a long that rises with the order (the order column
-    itself, or the time of a time-ordered log). The per-bucket maxima form a
-    table of at most ``MAX_BUCKETS`` rows, broadcast to every task.
+    itself, or the time of a time-ordered log).
     """
     b = "_bucket"
     d = df.withColumn(b, _bucket(bucket_col, width))
@@ -54,7 +42,7 @@ def prior_max(df: DataFrame, value: str, order: list[str], bucket_col: str, widt
     else:
         w = w.rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_within", F.max(value).over(w))
-    d = d.join(F.broadcast(before), b, "left")
+    d = d.join(before, b, "left")
     return d.withColumn(out, F.greatest("_before", "_within")).drop(b, "_before", "_within")
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ..config import HealthThresholds
 from ..functions.time import epoch_ms, local_day, utc_day, utc_hour
 from .health import ALARM_KINDS, alarm_feeds
-from .ordered import bucket_width, last_known, running_total
+from .ordered import HOUR_MS, SEQ_BUCKET, last_known, running_total
 from .readings import CM, powertrain_type
 from .windows import expand_windows
 
 ZONE = "Europe/Rome"
-EPISODE_BUCKET_MS = 86_400_000
 
 
 def fleet_activity_hourly(telemetry: DataFrame) -> DataFrame:
@@ -73,8 +72,7 @@ def alarm_context(alarms: DataFrame, telemetry: DataFrame) -> DataFrame:
         "seq", F.lit(None).cast("string").alias("type"), "license_plate", epoch_ms("timestamp").alias("event_ms"),
         F.lit(0).alias("ord"), F.lit(True).alias("src"), cm["gps"].alias("gps"), cm["num_psg"].alias("num_psg"))
     both = src.unionByName(probes)
-    width = bucket_width(both, "event_ms")
-    j = last_known(both, ["license_plate"], ["event_ms", "ord", "seq"], "event_ms", width,
+    j = last_known(both, ["license_plate"], ["event_ms", "ord", "seq"], "event_ms", HOUR_MS,
                    ["gps", "num_psg"], "src")
     out = j.filter(~F.col("src"))
     return out.select("seq", "type", "license_plate", F.col("event_ms").alias("fired_ms"),
@@ -86,32 +84,25 @@ def alarm_context(alarms: DataFrame, telemetry: DataFrame) -> DataFrame:
 def running_alarm_count(alarms: DataFrame) -> DataFrame:
     """After every alarm message (copies sharing a seq count once), the plate's running total."""
     msgs = alarms.dropDuplicates(["seq"]).select("seq", "license_plate", "type")
-    width = bucket_width(msgs, "seq")
-    r = running_total(msgs, ["license_plate"], "seq", F.lit(1).cast("long"), width, out="running_alarms")
+    r = running_total(msgs, ["license_plate"], "seq", F.lit(1).cast("long"), SEQ_BUCKET, out="running_alarms")
     return r.select("seq", "license_plate", "type", "running_alarms")
 
 
 def alarm_episodes(summary: DataFrame, slide_ms: int = 5000) -> DataFrame:
     """Runs of consecutive alarmed windows per plate and alarm kind.
 
-    A window starts an episode when the window one slide earlier is not
-    alarmed for the same kind (an anti-join on the exact key). Every
-    alarmed window then belongs to the latest episode start at or before it,
-    found with the bucketed as-of lookup, so no plate is processed in one task.
+    A window begins an episode unless the one before it is a slide earlier;
+    counting the beginnings numbers the episodes. Windows are unique per plate
+    and kind, so a day adds at most 86,400,000 / slide rows to one of them,
+    however many readings the plate sends.
     """
     feeds = alarm_feeds(summary).select("license_plate", "alarm_kind", "window_start", "window_end")
-    prev = feeds.select("license_plate", "alarm_kind", (F.col("window_start") + slide_ms).alias("window_start"),
-                        F.lit(True).alias("_has_prev"))
-    marked = feeds.join(prev, ["license_plate", "alarm_kind", "window_start"], "left")
-    marked = marked.withColumn("is_start", F.col("_has_prev").isNull()).drop("_has_prev")
-    marked = marked.withColumn("start_value", F.when(F.col("is_start"), F.col("window_start")))
-    # Window starts are unique per plate and kind, so a day bucket holds at
-    # most 86_400_000 / slide rows whatever the data volume.
-    width = EPISODE_BUCKET_MS
-    j = last_known(marked, ["license_plate", "alarm_kind"], ["window_start"], "window_start", width,
-                   ["start_value"], "is_start")
-    return j.groupBy("license_plate", "alarm_kind", F.col("last_start_value").alias("episode_start")).agg(
-        F.max("window_end").alias("episode_end"), F.count(F.lit(1)).alias("windows"))
+    in_order = Window.partitionBy("license_plate", "alarm_kind").orderBy("window_start")
+    follows = F.coalesce(F.col("window_start") - F.lag("window_start").over(in_order) == slide_ms, F.lit(False))
+    numbered = feeds.withColumn("_begins", (~follows).cast("long")).withColumn("_episode", F.sum("_begins").over(in_order))
+    return numbered.groupBy("license_plate", "alarm_kind", "_episode").agg(
+        F.min("window_start").alias("episode_start"), F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows")).drop("_episode")
 
 
 def fleet_alarm_daily(summary: DataFrame, zone: str = ZONE) -> DataFrame:

@@ -10,7 +10,7 @@ from ..functions.json import is_json_object, payload_text
 from ..operators import arrival as A
 from ..operators import health as H
 from ..operators.ingest import drop_redeliveries, payload_readings, routed_topics
-from ..operators.ordered import bucket_width
+from ..operators.ordered import HOUR_MS, SEQ_BUCKET
 from ..operators.readings import health_readings
 from ..schemas import DEVICE_TOPICS, PROCESSING_DATA_TOPICS
 from ..sources import tables as T
@@ -18,7 +18,7 @@ from ..sources import tables as T
 
 def _telemetry_with_m(spark: SparkSession, data_dir: str) -> DataFrame:
     t = T.telemetry(spark, data_dir)
-    return A.with_prior_max(health_readings(t), ["seq"], "seq", bucket_width(t, "seq"))
+    return A.with_prior_max(health_readings(t), ["seq"], "seq", SEQ_BUCKET)
 
 
 def health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +53,20 @@ def health_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final health windows of the edge job over the processing data topics of the broker log."""
     log = T.broker_records(spark, data_dir)
-    width = bucket_width(log.select(F.unix_micros("timestamp").alias("us")), "us")
     rec = log.filter(F.col("topic").isin(PROCESSING_DATA_TOPICS))
     rec = rec.withColumn("value_text", payload_text("value")).filter(is_json_object("value_text"))
     r = rec.select(*payload_readings(F.col("value_text"), [
         F.col("timestamp").alias("broker_ts"), "topic", "partition", "offset",
         F.unix_micros("timestamp").alias("arrival_us")]))
     r = r.withColumn("seq", F.col("offset"))
-    m = A.with_prior_max(r, ["broker_ts", "topic", "partition", "offset"], "arrival_us", width)
+    m = A.with_prior_max(r, ["broker_ts", "topic", "partition", "offset"], "arrival_us", HOUR_MS * 1000)
     return A.gated_health(m, DISORDER_MS + LATENESS_MS)
 
 
 def bridge_forwarded(messages: DataFrame) -> DataFrame:
     """Messages the ingestion bridge forwards: known topics, valid JSON, redeliveries dropped."""
     taken = messages.filter(F.col("topic").isin(DEVICE_TOPICS)).withColumn("value_text", payload_text("payload"))
-    taken = taken.filter(F.try_parse_json("value_text").isNotNull())
+    taken = taken.filter(is_json_object("value_text"))
     return drop_redeliveries(taken)
 
 
@@ -85,5 +84,5 @@ def device_health_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     tele = fwd.filter(F.exists("_topics", lambda t: t.isin(PROCESSING_DATA_TOPICS)))
     tele = tele.filter(is_json_object("value_text"))
     r = tele.select(*payload_readings(F.col("value_text"), ["seq"]))
-    m = A.with_prior_max(r, ["seq"], "seq", bucket_width(msgs, "seq"))
+    m = A.with_prior_max(r, ["seq"], "seq", SEQ_BUCKET)
     return A.gated_health(m, DISORDER_MS + LATENESS_MS)

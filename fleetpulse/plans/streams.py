@@ -8,13 +8,13 @@ under the cluster's checkpoint directory, and returns that output read back.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DISORDER_MS, LATENESS_MS
-from ..functions.time import local_day
 from ..operators import dashboard as DB
 from ..operators import documents as D
 from ..operators import health as H
@@ -33,44 +33,44 @@ from ..streaming.words import word_pick_counts
 ZONE = "Europe/Rome"
 
 
-def read_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_topics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Telemetry and alarm topics of the broker log read as one stream from the earliest position."""
-    run = run_folder(spark, "read-topics")
+    run = work or run_folder(spark, "read-topics")
     s = topic_envelopes(log_topics(spark, T.table_path(data_dir, "broker_records"), TELEMETRY_TOPICS + ALARM_TOPICS))
     run_available(s, f"{run}/checkpoint", batch_writer(f"{run}/out"), output_mode="append")
     return spark.read.parquet(f"{run}/out").drop("batch")
 
 
-def stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_equals_batch(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The health stream with unbounded lateness, upserted per batch; its final state."""
-    run = run_folder(spark, "health-unbounded")
+    run = work or run_folder(spark, "health-unbounded")
     readings = health_readings(table_stream(spark, T.table_path(data_dir, "telemetry")))
     run_available(health_windows_stream(readings, None), f"{run}/checkpoint", batch_writer(f"{run}/out"))
     return latest_by_batch(spark.read.parquet(f"{run}/out"), ["license_plate", "window_start"]).select(
         *H.SUMMARY_COLUMNS)
 
 
-def sliding_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_count_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Readings per plate in sliding windows, as a stream without a lateness bound."""
-    run = run_folder(spark, "sliding-count")
+    run = work or run_folder(spark, "sliding-count")
     readings = health_readings(table_stream(spark, T.table_path(data_dir, "telemetry")))
     run_available(sliding_count_stream(readings), f"{run}/checkpoint", batch_writer(f"{run}/out"))
     return latest_by_batch(spark.read.parquet(f"{run}/out"), ["license_plate", "window_start"]).select(
         "license_plate", "window_start", "window_end", "count")
 
 
-def streaming_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_count_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running count per word of the picked word ids, emitted in update mode."""
-    run = run_folder(spark, "word-picks")
+    run = work or run_folder(spark, "word-picks")
     picks = table_stream(spark, T.table_path(data_dir, "word_picks"))
     counts = word_pick_counts(picks, T.read_table(spark, data_dir, "vocabulary"))
     run_available(counts, f"{run}/checkpoint", batch_writer(f"{run}/out"))
     return latest_by_batch(spark.read.parquet(f"{run}/out"), ["word_id"]).select("word_id", "word", "count")
 
 
-def drop_redeliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_redeliveries_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The redelivery filter as a stateful stream over the device messages."""
-    run = run_folder(spark, "redelivery")
+    run = work or run_folder(spark, "redelivery")
     msgs = table_stream(spark, T.table_path(data_dir, "device_messages"))
     run_available(redelivery_stream(msgs), f"{run}/checkpoint", batch_writer(f"{run}/out"), output_mode="append")
     return spark.read.parquet(f"{run}/out").drop("batch")
@@ -128,9 +128,9 @@ def backfill_day(spark: SparkSession, telemetry: DataFrame, table: str, day: dt.
     r = health_readings(telemetry.filter(raw))
     r = r.filter((F.col("event_ms") >= lo) & (F.col("event_ms") < hi_reading))
     summary = H.vehicle_health(r).filter((F.col("window_start") >= lo) & (F.col("window_start") < hi))
-    out = summary.withColumn("day", local_day("window_start", zone))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
-    return spark.read.parquet(table).filter(F.col("day") == F.lit(day)).select(*H.SUMMARY_COLUMNS)
+    folder = f"{table}/day={day.isoformat()}"        # written whole, so that a day without windows replaces its old rows too
+    summary.select(*H.SUMMARY_COLUMNS).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select(*H.SUMMARY_COLUMNS)
 
 
 def health_backfill(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 3, 29),
@@ -140,18 +140,36 @@ def health_backfill(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2
     return backfill_day(spark, T.telemetry(spark, data_dir), table, day)
 
 
-def storage_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored broker record as a document: collection, kind, time and series key."""
-    docs = D.stored_documents(T.broker_records(spark, data_dir))
-    return docs.select("topic", "partition", "offset", "collection", "kind", F.col("timestamp").alias("ts"),
-                       F.col("metadata.series").alias("series"))
+def storage_ingest_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Consume the storage topics as a stream and append each record to its collection's table.
 
+    ``work`` holds the stream's progress and the tables; a later call with the same
+    folder stores only what arrived since. Records that are not JSON objects go to
+    ``work/rejects`` with a reason. Returns one row per stored document.
+    """
+    run = work or run_folder(spark, "storage-ingest")
+    log = table_stream(spark, T.table_path(data_dir, "broker_records")).filter(D.storage_topic_filter())
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_documents(D.stored_documents(batch), f"{run}/tables", batch_id)
+        batch_writer(f"{run}/rejects")(D.rejected_records(batch), batch_id)
+
+    run_available(log, f"{run}/checkpoint", store, output_mode="append")
+    columns = ["topic", "partition", "offset", "collection", "kind", F.col("timestamp").alias("ts"), F.col("metadata.series").alias("series")]
+    schema = D.stored_documents(T.broker_records(spark, data_dir)).schema      # a folder may still be without files
+    tables = [spark.read.schema(schema).parquet(f"{run}/{folder}").select(*columns) for folder in ("tables", "tables/_rejects")]
+    return tables[0].unionByName(tables[1])
 
-def store_timeseries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write every stored document to its collection's table, then count documents per collection and day."""
+
+def store_timeseries(spark: SparkSession, data_dir: str, root: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Write every stored document to its collection's table, then count documents per collection and day.
+
+    Storing an input again under its ``batch_id`` replaces what it stored before;
+    other inputs add up. The id follows from the input's path unless given.
+    """
     root = root or f"{run_folder(spark, 'timeseries')}/tables"
-    docs = D.stored_documents(T.broker_records(spark, data_dir))
-    write_documents(docs, root, 0)
+    source = T.table_path(data_dir, "broker_records")
+    write_documents(D.stored_documents(T.broker_records(spark, data_dir)), root, zlib.crc32(source.encode()) if batch_id is None else batch_id)
     stored = read_collection(spark, root)
     return stored.groupBy("collection", F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("documents"))
 

@@ -24,12 +24,12 @@ def write_documents(docs: DataFrame, root: str, batch_id: int) -> None:
     good = docs.filter(F.col("timestamp").isNotNull())
     bad = docs.filter(F.col("timestamp").isNull()).withColumn("reason", F.lit("no_document_time"))
     out = (good.withColumn("date", utc_day(F.unix_millis("timestamp")))
-           .withColumn("batch", F.lit(int(batch_id)))
-           .repartition("collection", "date")
+           .withColumn("batch", F.lit(int(batch_id)).cast("long"))
+           .hint("rebalance", "collection", "date")      # splits a day that outgrows one task
            .sortWithinPartitions("collection", "date", F.col("metadata.series"), "timestamp"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("collection", "date", "batch").parquet(root))
-    (bad.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
+    (bad.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/_rejects"))
 
 

@@ -36,8 +36,3 @@ def kafka_write(messages: DataFrame, servers: str) -> None:
     (messages.select("topic", F.col("value").cast("binary").alias("value"), *(
         ["headers"] if "headers" in messages.columns else []))
      .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
-
-
-def json_header() -> Column:
-    """The content-encoding header forwarded records carry."""
-    return F.array(F.struct(F.lit("content-encoding").alias("key"), F.encode(F.lit("JSON"), "UTF-8").alias("value")))

@@ -19,12 +19,12 @@ from ..operators.dashboard import live_dashboard
 
 def start_live_dashboard(summaries: DataFrame, state_dir: str, checkpoint: str,
                          on_frame: Callable[[DataFrame], None], refresh: str = "1 second",
-                         keep_windows: int = 24, available_now: bool = False):
+                         available_now: bool = False):
     """Start the refresh loop; returns the running query.
 
     ``summaries`` is a stream of parsed summary rows with their broker
-    position (timestamp, partition, offset). Only the newest ``keep_windows``
-    window ends are kept in the state table, so it stays small.
+    position (timestamp, partition, offset). The frame shows the last window
+    before the newest one, so the state table holds these two window ends only.
     """
     def previous_version(spark, batch_id: int) -> str | None:
         jvm = spark.sparkContext._jvm
@@ -45,7 +45,7 @@ def start_live_dashboard(summaries: DataFrame, state_dir: str, checkpoint: str,
         rest = [c for c in current.columns if c not in keys]
         newest = F.max_by(F.struct(*rest), F.struct("timestamp", "partition", "offset")).alias("_r")
         merged = current.groupBy(*keys).agg(newest).select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
-        keep = merged.select("window_end").distinct().orderBy(F.col("window_end").desc()).limit(keep_windows)
+        keep = merged.select("window_end").distinct().orderBy(F.col("window_end").desc()).limit(2)
         merged = merged.join(keep, "window_end", "left_semi")
         # Each batch writes its own version folder; a replayed batch rewrites only its own.
         version = f"{state_dir}/v{batch_id:012d}"

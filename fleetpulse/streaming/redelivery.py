@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 HORIZON_MS = 20_000
 KEPT_SCHEMA = "seq long, topic string, mid int, dup boolean, received_at timestamp"
-STATE_SCHEMA = "last_kept_ms long"
+STATE_SCHEMA = "last_kept_us long"
 
 
 def _filter_id(horizon_ms: int):
@@ -32,16 +32,17 @@ def _filter_id(horizon_ms: int):
         pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable") if frames else None
         if pdf is None or pdf.empty:
             return
-        t = (pd.to_datetime(pdf["received_at"]).astype("int64") // 1_000_000).tolist()
+        t = pdf["received_at"].astype("datetime64[us]").astype("int64").tolist()
         keep = []
         for ti, dup in zip(t, pdf["dup"].tolist()):
-            if dup and last is not None and ti - last <= horizon_ms:
+            if dup and last is not None and 0 <= ti - last <= horizon_ms * 1000:
                 keep.append(False)
             else:
                 keep.append(True)
-                last = ti if last is None else max(last, ti)
+                last = ti
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + horizon_ms)
+        # A message may be older than the watermark, which no timeout may be.
+        state.setTimeoutTimestamp(max(last // 1000 + horizon_ms, state.getCurrentWatermarkMs()) + 1)
         yield pdf.loc[keep, ["seq", "topic", "mid", "dup", "received_at"]]
     return fn
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import payload_text
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,7 +54,7 @@ def topic_envelopes(records: DataFrame) -> DataFrame:
     """Position, broker time, value text and header keys of each record."""
     return records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
-        F.decode("value", "UTF-8").alias("value_text"),
+        payload_text("value").alias("value_text"),
         F.coalesce(F.transform("headers", lambda h: h["key"]), F.array().cast("array<string>")).alias("header_keys"))
 
 

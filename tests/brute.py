@@ -34,13 +34,13 @@ def prior_max(rows, order_key, value_key):
     return out
 
 
-def kept_messages(rows, horizon_ms=20_000):
-    """Sequential redelivery filter over (seq, mid, dup, t_ms) rows; returns kept seqs."""
+def kept_messages(rows, horizon_us=20_000_000):
+    """Sequential redelivery filter over (seq, mid, dup, t in microseconds) rows; returns kept seqs."""
     last = {}
     kept = []
     for r in sorted(rows, key=lambda r: r["seq"]):
         prev = last.get(r["mid"])
-        if r["dup"] and prev is not None and r["t"] - prev <= horizon_ms:
+        if r["dup"] and prev is not None and 0 <= r["t"] - prev <= horizon_us:
             continue
         kept.append(r["seq"])
         last[r["mid"]] = r["t"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import brute
 from fleetpulse.operators import ingest as I
-from fleetpulse.operators.ordered import bucket_width, previous_row, prior_max, running_total
+from fleetpulse.operators.ordered import previous_row, prior_max, running_total
 from fleetpulse.plans import arrival, ingest, reports
 
 
@@ -66,9 +66,7 @@ def test_watermark_audit_matches_python(spark, odd_dir):
 def test_drop_redeliveries_matches_sequential_rule(spark, odd_dir):
     msgs = spark.read.parquet(f"{odd_dir}/device_messages.parquet")
     got = sorted(r.seq for r in ingest.drop_redeliveries(spark, odd_dir).collect())
-    rows = [{"seq": r.seq, "mid": r.mid, "dup": r.dup, "t": int(r.received_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-             if r.received_at.tzinfo is None else int(r.received_at.timestamp() * 1000)}
-            for r in msgs.select("seq", "mid", "dup", F.col("received_at")).collect()]
+    rows = [r.asDict() for r in msgs.select("seq", "mid", "dup", F.unix_micros("received_at").alias("t")).collect()]
     assert got == sorted(brute.kept_messages(rows))
 
 
@@ -83,7 +81,7 @@ def test_redelivery_edge_cases(spark):
         (4, "fleet/telemetry/bus/termic", 9, True, t0 + dt.timedelta(seconds=20)),
         (5, "fleet/telemetry/bus/termic", 9, True, t0 + dt.timedelta(seconds=30)),
         (6, "fleet/telemetry/bus/termic", 7, False, t0 + dt.timedelta(seconds=7)),
-        (7, "fleet/telemetry/bus/termic", 7, True, t0 + dt.timedelta(seconds=27, milliseconds=1)),
+        (7, "fleet/telemetry/bus/termic", 7, True, t0 + dt.timedelta(seconds=27, microseconds=500)),
     ]
     df = spark.createDataFrame(rows, "seq long, topic string, mid int, dup boolean, received_at timestamp_ntz")
     df = df.withColumn("received_at", F.col("received_at").cast("timestamp"))
