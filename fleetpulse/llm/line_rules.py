@@ -20,7 +20,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
-SAMPLE_TEXTS = 4000
+SAMPLE_TEXTS = 800
+SAMPLE_LINES = 100
 _UPPER, _DIGIT = bytes(range(65, 91)), bytes(range(48, 58))
 _OTHER_MARKS = b"!?=_~^@[]{}\\/+"
 FEATURES = 8
@@ -120,7 +121,7 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     """Learn a field from texts marked good (1) or poor (0).
 
     About ``sample`` texts of each mark are used, chosen by a hash of the id; of each
-    text at most 200 lines count. Returns None when a mark has no text.
+    text at most 100 lines count. Returns None when a mark has no text.
     """
     known = labels.select(F.col(id_column).alias("_id"), F.col(quality_column).alias("_mark")).filter("_mark in (0, 1)").distinct()
     sizes = {r["_mark"]: r["n"] for r in known.groupBy("_mark").agg(F.count("*").alias("n")).collect()}
@@ -130,7 +131,7 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     drawn = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("_text")).join(known.filter(draw), "_id")
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [line_features((x or b"").split(b"\n")[:200]).astype(np.float32).tobytes() for x in batch.column(0).to_pylist()]
+        rows = [line_features((x or b"").split(b"\n")[:SAMPLE_LINES]).astype(np.float32).tobytes() for x in batch.column(0).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["lines", "mark"])
 
     found = map_slices(drawn.select("_text", F.col("_mark").cast("int")), described, "lines binary, mark int").collect()
