@@ -122,10 +122,13 @@ def learn_languages(docs: DataFrame, vocabulary: list[str], text_column: str = "
                     id_column: str = "doc_id", sample: int = SAMPLE_TEXTS) -> PieceLanguages:
     """Learn from about ``sample`` texts of each language, chosen by a hash of the id."""
     known = docs.filter(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    sizes = known.groupBy(language_column).agg(F.count("*").alias("_n"))
-    drawn = known.join(sizes, language_column).filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < 1e6 * sample / F.col("_n"))
+    sizes = {r[0]: r[1] for r in known.groupBy(language_column).agg(F.count("*")).collect()}
+    if not sizes:
+        return fit_pieces({}, vocabulary)
+    total = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col(language_column)]
+    drawn = known.filter(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < 1e6 * sample / total)
     words = drawn.select(language_column, F.explode(F.regexp_extract_all(F.lower(text_column), F.lit(r"\p{L}+"), F.lit(0))).alias("_word"))
-    counts: dict[str, dict[str, int]] = {r[0]: {} for r in sizes.collect()}
+    counts: dict[str, dict[str, int]] = {name: {} for name in sizes}
     for name, word, n in words.groupBy(language_column, "_word").agg(F.count("*")).collect():
         counts[name][word] = n
     return fit_pieces(counts, vocabulary)
