@@ -12,18 +12,24 @@ def payload_text(c) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def is_json_object(text) -> Column:
-    """True when the whole text is one JSON object (false for arrays, scalars and broken JSON).
+def is_json(text) -> Column:
+    """True when the whole text is one JSON value of any kind.
 
     Spark's JSON functions stop at the end of the first value, so the text is
-    also read as the only item of an array and the only field of an object,
-    where anything behind the object breaks the syntax.
+    read as the only item of an array and the only field of an object, where
+    anything behind the value breaks the syntax.
     """
     text = F.col(text) if isinstance(text, str) else text
-    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
-        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
-    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
+    field = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (F.size(F.json_object_keys(field)) == 1)
+    strict = F.from_json(field, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(alone & strict, F.lit(False))
+
+
+def is_json_object(text) -> Column:
+    """True when the whole text is one JSON object (false for arrays, scalars and broken JSON)."""
+    text = F.col(text) if isinstance(text, str) else text
+    return is_json(text) & F.json_object_keys(text).isNotNull()
 
 
 def numeric_text(text_field) -> Column:

@@ -46,7 +46,7 @@ def gated_profile(readings_with_m: DataFrame, allowed_ms: int = PROFILE_DISORDER
     """The 10 s profile over readings that count, with the list of alert feeds each window is in."""
     r = readings_with_m.withColumn(GATE, F.col("prior_max") - F.lit(allowed_ms))
     p = vehicle_health_profile(r, PROFILE_WINDOW, min_end=GATE)
-    return p.select(*PROFILE_COLUMNS, profile_alert_kinds(p).alias("alert_kinds"))
+    return p.select(*PROFILE_COLUMNS, profile_alert_kinds().alias("alert_kinds"))
 
 
 def _windows_ending_after(base: Column, bound: Column, size_ms: int, slide_ms: int) -> Column:

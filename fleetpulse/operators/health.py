@@ -99,9 +99,9 @@ def health_aggregates() -> list:
     ]
 
 
-def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
-                    critical: list[str] = CRITICAL, min_end: str | None = None) -> DataFrame:
-    """Exact per-window sums and counts from which the summary is finished.
+def health_sums(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
+                critical: list[str] = CRITICAL, min_end: str | None = None) -> DataFrame:
+    """Exact sums and counts per window; those of several inputs can be merged.
 
     ``readings`` has the columns of ``readings.health_readings``. When
     ``min_end`` names a column, a reading only counts in windows that end
@@ -112,7 +112,13 @@ def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
     if min_end is not None:
         cols.append(min_end)
     w = _windowed(readings.select(*cols), window, min_end).drop("event_ms")
-    return with_type(w.groupBy(*KEYS).agg(*health_aggregates()))
+    return w.groupBy(*KEYS).agg(*health_aggregates())
+
+
+def health_partials(readings: DataFrame, window: WindowSpec = HEALTH_WINDOW,
+                    critical: list[str] = CRITICAL, min_end: str | None = None) -> DataFrame:
+    """``health_sums`` with the last reading's powertrain, from which the summary is finished."""
+    return with_type(health_sums(readings, window, critical, min_end))
 
 
 def with_type(partials: DataFrame) -> DataFrame:
@@ -133,13 +139,14 @@ def _flags(p: DataFrame, t: HealthThresholds) -> DataFrame:
     )
 
 
-def finish_summary(partials: DataFrame, thresholds: HealthThresholds = HealthThresholds()) -> DataFrame:
-    """Means rounded half up to 4 decimals, and the four alarms, from ``health_partials``."""
+def finish_summary(partials: DataFrame, thresholds: HealthThresholds = HealthThresholds(),
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Means rounded half up to 4 decimals, and the four alarms, from ``health_partials``; ``keep`` names columns to pass on."""
     termic = F.col("type") == "termic"
     out = _flags(partials, thresholds)
     out = out.withColumn("avg_tyre_press", rounded_mean("tyre_sum", "tyre_n")).withColumn(
         "avg_battery_temp", F.when(~termic, rounded_mean("battery_sum", "battery_n")))
-    return out.select(*SUMMARY_COLUMNS)
+    return out.select(*SUMMARY_COLUMNS, *keep)
 
 
 def vehicle_health(readings: DataFrame, thresholds: HealthThresholds = HealthThresholds(),
@@ -202,9 +209,9 @@ PROFILE_COLUMNS = ["license_plate", "window_start", "window_end", "avg_speed", "
                    "count_engine_stat", "count_brake_stat", "avg_battery_temp"]
 
 
-def vehicle_health_profile(readings: DataFrame, window: WindowSpec = PROFILE_WINDOW,
-                           min_end: str | None = None) -> DataFrame:
-    """10 s profile: mean speed, tyre and battery (unrounded) and wider critical counts.
+def profile_sums(readings: DataFrame, window: WindowSpec = PROFILE_WINDOW,
+                 min_end: str | None = None) -> DataFrame:
+    """Exact sums and counts of the profile per window; those of several inputs can be merged.
 
     A reading that carries both a hybrid and an electric block contributes
     both battery temperatures.
@@ -223,23 +230,34 @@ def vehicle_health_profile(readings: DataFrame, window: WindowSpec = PROFILE_WIN
     if min_end is not None:
         cols.append(min_end)
     w = _windowed(readings.select(*cols), window, min_end)
-    agg = w.groupBy(*KEYS).agg(
+    return w.groupBy(*KEYS).agg(
         F.sum("speed_u").alias("speed_sum"), F.count("speed_u").alias("speed_n"),
         F.sum("tyre_u").alias("tyre_sum"), F.count("tyre_u").alias("tyre_n"),
         F.count_if("engine_crit").alias("count_engine_stat"),
         F.count_if("brake_crit").alias("count_brake_stat"),
         F.sum("battery_u").alias("battery_sum"), F.sum("battery_n").alias("battery_n"),
     )
-    return agg.select(
+
+
+def finish_profile(sums: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The profile's means (unrounded) and counts from ``profile_sums``."""
+    return sums.select(
         *KEYS,
         exact_mean("speed_sum", "speed_n").alias("avg_speed"),
         exact_mean("tyre_sum", "tyre_n").alias("avg_tyre_press"),
         "count_engine_stat", "count_brake_stat",
         exact_mean("battery_sum", "battery_n").alias("avg_battery_temp"),
+        *keep,
     )
 
 
-def profile_alert_kinds(profile: DataFrame, rules: dict = PROFILE_ALERTS) -> Column:
+def vehicle_health_profile(readings: DataFrame, window: WindowSpec = PROFILE_WINDOW,
+                           min_end: str | None = None) -> DataFrame:
+    """10 s profile: mean speed, tyre and battery (unrounded) and wider critical counts."""
+    return finish_profile(profile_sums(readings, window, min_end))
+
+
+def profile_alert_kinds(rules: dict = PROFILE_ALERTS) -> Column:
     """Array of the alert kinds a profile row belongs to, in a fixed order."""
     tests = [
         ("speed", F.col("avg_speed") >= rules["speed"]),
@@ -255,7 +273,7 @@ def profile_alert_kinds(profile: DataFrame, rules: dict = PROFILE_ALERTS) -> Col
 def profile_alerts(profile: DataFrame, rules: dict = PROFILE_ALERTS) -> DataFrame:
     """One row per profile window and alert kind that holds."""
     return profile.select("license_plate", "window_start",
-                          F.explode(profile_alert_kinds(profile, rules)).alias("alert_kind"))
+                          F.explode(profile_alert_kinds(rules)).alias("alert_kind"))
 
 
 def alarm_feeds(summary: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ copies (at-least-once delivery that readers see exactly once).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,35 @@ def write_topic_batch(messages: DataFrame, root: str, batch_id: int) -> None:
      .partitionBy("topic", "batch").parquet(root))
 
 
+def store_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, so that it can be read before anything is written to it."""
+    fs, p = store_path(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
+def publish_once(messages: DataFrame, root: str, batch_id: int) -> None:
+    """Add one batch of (topic, ...) rows to a log that another stream follows.
+
+    A follower remembers files by name, so a batch must never be written a second
+    time: it is written beside the log, moved in whole, and skipped on a replay.
+    """
+    spark = messages.sparkSession
+    fs, target = store_path(spark, f"{make_folder(spark, root)}/batch={int(batch_id)}")
+    if fs.exists(target):
+        return
+    unfinished = f"{root}-unfinished/{uuid.uuid4().hex}"
+    messages.write.partitionBy("topic").parquet(unfinished)
+    if not fs.rename(store_path(spark, unfinished)[1], target):
+        raise RuntimeError(f"could not move a finished batch to {target}")
+
+
 def read_topic_log(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     df = spark.read.parquet(root)
     return df if topic is None else df.filter(F.col("topic") == topic)

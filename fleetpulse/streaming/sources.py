@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.json import payload_text
+from ..sinks.topics import store_path
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    fs, p = store_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or single file) read as a stream, with the schema of its current contents."""
-    schema = spark.read.parquet(path).schema
-    r = spark.readStream.schema(schema)
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet folder (or single file) read as a stream; without a schema, that of its current contents."""
+    r = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
