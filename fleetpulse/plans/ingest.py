@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import documents as D
 from ..operators import ingest as I
+from ..operators.health import KEYS, SUMMARY_COLUMNS
+from ..session import run_folder
+from ..sinks.summaries import merge_summaries
 from ..sources import tables as T
 
 
@@ -59,8 +62,11 @@ def record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.record_dedup(T.broker_records(spark, data_dir))
 
 
-def summary_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.summary_latest(T.broker_records(spark, data_dir))
+def summary_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the log's summaries into a stored table that keeps each window's newest revision."""
+    table = table or f"{run_folder(spark, 'summary-latest')}/summaries"
+    return merge_summaries(D.summary_latest(T.broker_records(spark, data_dir)), table).select(
+        "license_plate", "window_start", "window_end", *[c for c in SUMMARY_COLUMNS if c not in KEYS])
 
 
 def find_documents(spark: SparkSession, data_dir: str, plate: str = "AA000AA") -> DataFrame:

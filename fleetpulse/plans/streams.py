@@ -25,7 +25,7 @@ from ..sinks.timeseries import read_collection, write_documents
 from ..sinks.topics import read_topic_log, summary_messages, write_topic_batch
 from ..sources import tables as T
 from ..streaming.health import health_windows_stream, latest_by_batch, sliding_count_stream
-from ..streaming.redelivery import drop_redeliveries_stream as redelivery_stream
+from ..streaming.redelivery import filter_copies
 from ..streaming.runner import batch_writer, run_available
 from ..streaming.sources import log_topics, replay_in_order, table_stream, topic_envelopes
 from ..streaming.words import word_pick_counts
@@ -69,10 +69,16 @@ def streaming_word_count_job(spark: SparkSession, data_dir: str, work: str | Non
 
 
 def drop_redeliveries_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """The redelivery filter as a stateful stream over the device messages."""
+    """The redelivery filter as a stream over the device messages."""
     run = work or run_folder(spark, "redelivery")
     msgs = table_stream(spark, T.table_path(data_dir, "device_messages"))
-    run_available(redelivery_stream(msgs), f"{run}/checkpoint", batch_writer(f"{run}/out"), output_mode="append")
+    columns = ["seq", "topic", "mid", "dup", "received_at"]
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        filter_copies(batch.select(*columns), run, batch_id,
+                      lambda kept: kept.select(*columns).write.mode("overwrite").parquet(f"{run}/out/batch={batch_id}"))
+
+    run_available(msgs, f"{run}/checkpoint", on_batch, output_mode="append")
     return spark.read.parquet(f"{run}/out").drop("batch")
 
 

@@ -8,41 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import is_json, payload_text
-from ..operators.ingest import HORIZON_MS, drop_redeliveries, routed_topics
+from ..operators.ingest import routed_topics
 from ..schemas import DEVICE_TOPICS
 from ..sinks.topics import publish_once
+from .redelivery import filter_copies
 
 BRIDGED = "seq long, value binary, header_value string, batch int, topic string"
-MEMORY = f"INTERVAL {3 * HORIZON_MS} MILLISECONDS"
 
 
 def bridge_batches(work: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that forwards messages to the topic log ``work/log``.
 
-    Messages whose payload is not JSON go to ``work/rejects``. ``work/recent`` keeps
-    the ids that later copies may repeat: those received up to three horizons
-    before the newest message, as messages may arrive somewhat out of order.
+    Messages whose payload is not JSON go to ``work/rejects``.
     """
     def forward(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         taken = batch.filter(F.col("topic").isin(DEVICE_TOPICS)).select("seq", "topic", "mid", "dup", "received_at", "payload")
         taken = taken.withColumn("valid", is_json(payload_text("payload"))).persist()
+
+        def publish(kept: DataFrame) -> None:
+            publish_once(kept.select("seq", F.explode(routed_topics("topic")).alias("topic"), F.col("payload").alias("value"),
+                                     F.lit("JSON").alias("header_value")), f"{work}/log", batch_id)
         try:
             (taken.filter(~F.col("valid")).drop("valid").withColumn("reason", F.lit("invalid_json"))
              .write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}"))
-            messages = taken.filter("valid").drop("valid").withColumn("earlier", F.lit(False))
-            if batch_id:
-                recent = spark.read.schema("seq long, mid int, received_at timestamp").parquet(f"{work}/recent/batch={batch_id - 1}")
-                # Forwarded messages count as originals, whatever flag they came with.
-                messages = messages.unionByName(recent.withColumns({"dup": F.lit(False), "earlier": F.lit(True)}), allowMissingColumns=True)
-            kept = drop_redeliveries(messages).persist()
-            newest = kept.agg((F.max("received_at") - F.expr(MEMORY)).alias("oldest"))
-            (kept.join(F.broadcast(newest), F.col("received_at") >= F.col("oldest")).select("seq", "mid", "received_at")
-             .write.mode("overwrite").parquet(f"{work}/recent/batch={batch_id}"))
-            sent = kept.filter(~F.col("earlier")).select(
-                "seq", F.explode(routed_topics("topic")).alias("topic"), F.col("payload").alias("value"), F.lit("JSON").alias("header_value"))
-            publish_once(sent, f"{work}/log", batch_id)
-            kept.unpersist()
+            filter_copies(taken.filter("valid").drop("valid"), work, batch_id, publish)
         finally:
             taken.unpersist()
     return forward

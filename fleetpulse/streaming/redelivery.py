@@ -1,55 +1,42 @@
-"""Streaming redelivery filter with per-id state that lives only for the horizon.
-
-State per message id is the receive time of its last kept message. A
-message flagged as a redelivery is dropped when that time is at most the
-horizon before it; every kept message renews the time, dropped ones do not.
-The state of an id times out once the event-time watermark passes the end
-of its horizon, so memory stays proportional to the ids seen in the last
-horizon, not to the whole history.
+"""The redelivery filter over a stream, with a memory that lasts little longer than the horizon.
+
+Each batch leaves the ids of recently kept messages below the work folder, and the
+next one puts them before its own messages. Late messages are judged like all
+others; none is lost to a watermark. A replayed batch starts from the memory of the
+one before it and gives the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-HORIZON_MS = 20_000
-KEPT_SCHEMA = "seq long, topic string, mid int, dup boolean, received_at timestamp"
-STATE_SCHEMA = "last_kept_us long"
-
-
-def _filter_id(horizon_ms: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        frames = [p for p in pdfs]
-        pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable") if frames else None
-        if pdf is None or pdf.empty:
-            return
-        t = pdf["received_at"].astype("datetime64[us]").astype("int64").tolist()
-        keep = []
-        for ti, dup in zip(t, pdf["dup"].tolist()):
-            if dup and last is not None and 0 <= ti - last <= horizon_ms * 1000:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = ti
-        state.update((int(last),))
-        # A message may be older than the watermark, which no timeout may be.
-        state.setTimeoutTimestamp(max(last // 1000 + horizon_ms, state.getCurrentWatermarkMs()) + 1)
-        yield pdf.loc[keep, ["seq", "topic", "mid", "dup", "received_at"]]
-    return fn
-
-
-def drop_redeliveries_stream(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> DataFrame:
-    """Kept messages of a device-message stream (columns seq, topic, mid, dup, received_at)."""
-    m = messages.select("seq", "topic", "mid", "dup", "received_at").withWatermark(
-        "received_at", f"{int(horizon_ms)} milliseconds")
-    return m.groupBy("mid").applyInPandasWithState(
-        _filter_id(horizon_ms), KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+from ..operators.ingest import HORIZON_MS, drop_redeliveries
+
+RECENT = "seq long, mid int, received_at timestamp"
+
+
+def filter_copies(messages: DataFrame, work: str, batch_id: int, send: Callable[[DataFrame], None]) -> None:
+    """Pass the messages of a batch that are no redelivered copies to ``send``.
+
+    ``work/recent`` remembers kept messages received up to three horizons before the
+    newest one, as messages may arrive somewhat out of order.
+    """
+    spark = messages.sparkSession
+    messages = messages.withColumn("earlier", F.lit(False))
+    if batch_id:
+        recent = spark.read.schema(RECENT).parquet(f"{work}/recent/batch={batch_id - 1}")
+        # Kept messages count as originals, whatever flag they came with.
+        originals = recent.withColumns({"dup": F.lit(False), "earlier": F.lit(True)})
+        messages = messages.unionByName(originals, allowMissingColumns=True)
+    kept = drop_redeliveries(messages).persist()
+    try:
+        newest = kept.agg(F.max("received_at").alias("newest"))
+        age = F.unix_millis("newest") - F.unix_millis("received_at")
+        (kept.join(F.broadcast(newest), age <= 3 * HORIZON_MS).select("seq", "mid", "received_at")      # joins one row
+         .write.mode("overwrite").parquet(f"{work}/recent/batch={batch_id}"))
+        send(kept.filter(~F.col("earlier")).drop("earlier"))
+    finally:
+        kept.unpersist()
