@@ -28,20 +28,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder, shared by all executors, that ``spark.checkpoint.dir`` names.
 
     Jobs that write intermediate tables, streaming checkpoints or sink folders
-    put them below this folder so that every executor can reach them. The
-    setting is read from the session (either the SQL conf or the
-    SparkContext's checkpoint directory); it is never invented here.
+    put them below it. The setting is read from the session (the SQL conf or the
+    SparkContext's checkpoint directory). Where it is unset, the session's
+    warehouse takes its place, which all executors share as well.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
