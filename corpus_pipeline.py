@@ -16,6 +16,8 @@ from fleetpulse.llm import line_rules, mixing, near_duplicates, pieces, secret_s
 from fleetpulse.llm.frames import stored
 from fleetpulse.sources.tables import documents, read_table
 
+SIMILAR_PERCENT = 80
+
 
 def _row_hash(docs: DataFrame) -> Column:
     """Tells rows apart that share an id; rows equal in every column count as one row repeated."""
@@ -31,7 +33,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep of each group of near-duplicates the document with the smallest id; texts without words stay."""
-    grouped = near_duplicates.near_duplicates(docs.select("doc_id", "text", _row_hash(docs)), carry=("_row",))
+    grouped = near_duplicates.near_duplicates(docs.select("doc_id", "text", _row_hash(docs)), carry=("_row",), percent=SIMILAR_PERCENT)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
     winners = grouped.filter("group_key is not null").groupBy("group_key").agg(first.alias("w")).select(
         F.col("w.doc_id").alias("_id"), F.col("w._row").alias("_row"))

@@ -1,12 +1,14 @@
 """Near-duplicate texts: fast similarity sketches, banding and exact verification.
 
 Texts are compared as sets of five-word shingles and linked at a Jaccard similarity
-of 0.85 or more. Sketches only choose which texts are compared; every link is
+of 0.85 or more, or another limit that the caller sets. Sketches only choose which texts are compared; every link is
 confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,14 +19,19 @@ from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.frames import map_slices, stored
 from fleetpulse.llm.shingles import mixed, shingle_set
 
-BANDS, ROWS = 40, 8          # a pair at 0.85 shares a band with probability 1 - 3e-6
-COORDINATES = BANDS * ROWS
+ROWS = 8                     # coordinates in a band
+MISSED = 3e-6                # chance that a pair right at the limit shares no band
 PERCENT = 85
 BLOCK_TEXTS, BLOCK_SHINGLES = 96, 2_000_000
 _VALUE = np.uint64(16)       # low bits dropped from a hash to make room for the round number
 
 
-def fast_sketch(shingles: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Bands that find a pair of this similarity but for a chance of 3e-6: 40 at 85 percent, 70 at 80."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** ROWS))
+
+
+def fast_sketch(shingles: np.ndarray, size: int = band_count(PERCENT) * ROWS) -> np.ndarray:
     """Sketch whose coordinates agree between two sets with the probability of their similarity.
 
     In each of the first ``size`` rounds every shingle falls into one hashed bin with a
@@ -47,20 +54,20 @@ def fast_sketch(shingles: np.ndarray, size: int = COORDINATES) -> np.ndarray:
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """One key for each band of neighbouring coordinates."""
-    rows = sketch.reshape(BANDS, ROWS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    rows = sketch.reshape(-1, ROWS)
+    keys = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for column in range(ROWS):
         keys = mixed(keys + rows[:, column])
     return keys
 
 
-def _sketched(batch: pa.RecordBatch, carried: int) -> pa.RecordBatch:
+def _sketched(batch: pa.RecordBatch, carried: int, bands: int) -> pa.RecordBatch:
     sets, sizes, keys = [], [], []
     for text in batch.column(carried).to_pylist():
         shingles = shingle_set(text)
         sizes.append(len(shingles))
         sets.append(set_id(shingles))
-        keys.append(band_keys(fast_sketch(shingles)).view(np.int64) if len(shingles) else None)
+        keys.append(band_keys(fast_sketch(shingles, bands * ROWS)).view(np.int64) if len(shingles) else None)
     return pa.RecordBatch.from_arrays(
         [*batch.columns[:carried], pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
         names=[*batch.schema.names[:carried], "set_id", "n_shingles", "bands"])
@@ -73,8 +80,8 @@ def _candidate_families(sketches: DataFrame) -> DataFrame:
     return connected_components(bands.join(shared, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
 
 
-def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs of positions that connect all sets with 100 * intersection >= 85 * union.
+def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets with 100 * intersection >= percent * union.
 
     Two such sets share one of their rarest few shingles, so a set whose rarest ones
     occur nowhere else is settled without a comparison. For the others, the postings
@@ -86,7 +93,7 @@ def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     starts = np.concatenate([[0], np.cumsum(sizes)])
     rarest_first = np.lexsort((counts[ids], owners))
     place = np.arange(len(ids)) - starts[owners]
-    needed = (PERCENT * sizes + 99) // 100
+    needed = (percent * sizes + 99) // 100
     live = np.unique(owners[(place <= (sizes - needed)[owners]) & (counts[ids[rarest_first]] > 1)])
     postings = owners[np.argsort(ids, kind="stable")]
     ends = np.cumsum(counts)
@@ -104,7 +111,7 @@ def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         lengths = counts[mine]
         at = np.repeat(ends[mine] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
         common = np.bincount(postings[at], minlength=len(sets))
-        for other in np.flatnonzero(100 * common >= PERCENT * (sizes + sizes[one] - common)).tolist():
+        for other in np.flatnonzero(100 * common >= percent * (sizes + sizes[one] - common)).tolist():
             if (x := root(one)) != (y := root(other)):
                 parent[max(x, y)] = min(x, y)
                 links.append((one, other))
@@ -116,17 +123,17 @@ def set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
 
 
-def _verified(group: pa.Table) -> pa.Table:
+def _verified(group: pa.Table, percent: int) -> pa.Table:
     sets = {}
     for wanted, text in zip(group.column("set_id").to_pylist(), group.column("text").to_pylist()):
         if wanted not in sets and set_id(shingles := shingle_set(text)) == wanted:  # ids may repeat with other texts
             sets[wanted] = shingles
     names = list(sets)
-    found = linked_pairs(list(sets.values())) if len(sets) > 1 else []
+    found = linked_pairs(list(sets.values()), percent) if len(sets) > 1 else []
     return pa.table({"a": pa.array([names[x] for x, _ in found], pa.int64()), "b": pa.array([names[y] for _, y in found], pa.int64())})
 
 
-def _links(docs: DataFrame, sketches: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _links(docs: DataFrame, sketches: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
     """Verified links between distinct shingle sets.
 
     A family is compared within blocks: up to 96 texts need one block; a larger family
@@ -150,12 +157,13 @@ def _links(docs: DataFrame, sketches: DataFrame, id_column: str, text_column: st
         F.transform(F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda x: x != own),
                     lambda x: F.struct(F.least(x, own).alias("low"), F.greatest(x, own).alias("high"))))
     blocks = found.select("set_id", "text", "component", F.explode(cells).alias("cell"))
-    return blocks.groupBy("component", "cell.low", "cell.high").applyInArrow(_verified, "a long, b long")
+    return blocks.groupBy("component", "cell.low", "cell.high").applyInArrow(
+        lambda group: _verified(group, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    carry: tuple[str, ...] = ()) -> DataFrame:
-    """Group texts that are near-duplicates, one row per document.
+                    carry: tuple[str, ...] = (), percent: int = PERCENT) -> DataFrame:
+    """Group texts whose shingle sets are similar to at least ``percent``, one row per document.
 
     Returns the id column, the ``carry`` columns, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links), ``kept`` (the row has that id) and ``group_key``
@@ -167,10 +175,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(id_column, *carry, F.col(text_column).cast("binary").alias("_text"))
     fields = [texts.schema[c] for c in (id_column, *carry)]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    carried = len(fields)
-    sketches = stored(map_slices(texts, lambda batch: _sketched(batch, carried),
+    carried, bands = len(fields), band_count(percent)
+    sketches = stored(map_slices(texts, lambda batch: _sketched(batch, carried, bands),
                                  f"{schema}, set_id long, n_shingles long, bands array<long>"), "sketches")
-    groups = connected_components(_links(docs, sketches, id_column, text_column))
+    groups = connected_components(_links(docs, sketches, id_column, text_column, percent))
     rows = stored(sketches.drop("bands").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group_key", F.coalesce("component", "set_id")).drop("component", "set_id"), "grouped")
     # Both sides are plain tables, so that the join can split a large group.

@@ -28,7 +28,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
-    return near_duplicates.near_duplicates(documents(spark, data_dir)).drop("group_key")
+    return near_duplicates.near_duplicates(documents(spark, data_dir), percent=85).drop("group_key")
 
 
 def line_quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:

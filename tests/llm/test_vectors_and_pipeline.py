@@ -35,6 +35,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
 
 
+def test_pipeline_keeps_one_of_two_documents_from_80_percent_similarity(spark, tmp_path):
+    words = [f"word{i}" for i in range(90)]         # 86 shingles; each word changed at the end changes one
+    texts = [" ".join(words), " ".join(words[:-9] + [f"new{i}" for i in range(9)]), " ".join(["more"] + words[1:-10] + [f"other{i}" for i in range(10)])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2]      # similarities to the first: 0.81 and 0.77
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     draw = random.Random(6)
     words = [a + b for a in ("ri", "mo", "ta", "len", "bru", "so") for b in ("ver", "ning", "le", "der", "ke", "mi")]
