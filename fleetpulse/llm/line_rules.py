@@ -21,7 +21,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 SAMPLE_TEXTS = 800
-SAMPLE_LINES = 100
+CHAIN_LINES = 100
 _UPPER, _DIGIT = bytes(range(65, 91)), bytes(range(48, 58))
 _OTHER_MARKS = b"!?=_~^@[]{}\\/+"
 FEATURES = 8
@@ -76,17 +76,19 @@ def fit_lines(texts: list[list[np.ndarray]], rounds: int = 150, rate: float = 0.
     """Fit a field by gradient ascent on the likelihood.
 
     ``texts`` holds the line features of texts whose lines are boilerplate, then of texts
-    whose lines are content. All chains advance together, line by line.
+    whose lines are content. Texts are cut into chains of up to 100 lines, which advance
+    together, line by line. Every text of a group weighs the same, however long it is.
     """
-    chains = [(x, label) for label, group in enumerate(texts) for x in group if len(x)]
+    chains = [(x[at: at + CHAIN_LINES], label, len(x)) for label, group in enumerate(texts) for x in group for at in range(0, len(x), CHAIN_LINES)]
     chains.sort(key=lambda chain: -len(chain[0]))
     longest = len(chains[0][0])
     inputs = np.zeros((longest, len(chains), FEATURES))
     live = np.zeros((longest, len(chains)), bool)
-    for at, (rows, _) in enumerate(chains):
+    for at, (rows, *_) in enumerate(chains):
         inputs[: len(rows), at], live[: len(rows), at] = rows, True
-    truth = np.array([label for _, label in chains])
-    share = np.where(truth == 1, 0.5 / max(1, truth.sum()), 0.5 / max(1, (1 - truth).sum())) / live.sum(0)
+    truth = np.array([label for _, label, _ in chains])
+    counts = np.array([max(1, sum(len(x) > 0 for x in group)) for group in texts])
+    share = 0.5 / counts[truth] / np.array([size for *_, size in chains])
     weights, steps = np.zeros(FEATURES), np.zeros((2, 2))
     for _ in range(rounds):
         scores = inputs @ weights
@@ -120,8 +122,8 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
                      quality_column: str = "quality", sample: int = SAMPLE_TEXTS) -> LineField | None:
     """Learn a field from texts marked good (1) or poor (0).
 
-    About ``sample`` texts of each mark are used, chosen by a hash of the id; of each
-    text at most 100 lines count. Returns None when a mark has no text.
+    About ``sample`` texts of each mark are used, chosen by a hash of the id, with all
+    their lines. Returns None when a mark has no text.
     """
     known = labels.select(F.col(id_column).alias("_id"), F.col(quality_column).alias("_mark")).filter("_mark in (0, 1)").distinct()
     sizes = {r["_mark"]: r["n"] for r in known.groupBy("_mark").agg(F.count("*").alias("n")).collect()}
@@ -131,7 +133,7 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     drawn = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("_text")).join(known.filter(draw), "_id")
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [line_features((x or b"").split(b"\n")[:SAMPLE_LINES]).astype(np.float32).tobytes() for x in batch.column(0).to_pylist()]
+        rows = [line_features((x or b"").split(b"\n")).astype(np.float32).tobytes() for x in batch.column(0).to_pylist()]
         return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["lines", "mark"])
 
     found = map_slices(drawn.select("_text", F.col("_mark").cast("int")), described, "lines binary, mark int").collect()
