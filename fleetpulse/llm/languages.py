@@ -8,6 +8,7 @@ over the word computes. A text gets the language under which its words are most
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -95,16 +96,21 @@ def fit_pieces(counts: dict[str, dict[str, int]], vocabulary: list[str], rounds:
     """Estimate piece probabilities by expectation maximisation; ``counts`` has words by language.
 
     A round adds up how often each piece is used over all segmentations, by the chance of
-    each. One more count for every piece keeps unseen ones possible.
+    each. One more count for every piece keeps unseen ones possible. Longer words count in
+    stretches of 60 letters, as they do in scores.
     """
     names = sorted(counts)
     pieces = {p: i for i, p in enumerate(vocabulary)}
     model = PieceLanguages(names, pieces, np.full((len(pieces) + 1, len(names)), 1 / (len(pieces) + 1)))
     for column, name in enumerate(names):
-        words = [w for w in counts[name] if len(w) <= LONGEST_WORD]
+        stretches: Counter[str] = Counter()
+        for word, n in counts[name].items():
+            for at in range(0, len(word), LONGEST_WORD):
+                stretches[word[at: at + LONGEST_WORD]] += n
+        words = list(stretches)
         if not words:
             continue
-        weights, sizes = np.array([counts[name][w] for w in words], float), np.array([len(w) for w in words])
+        weights, sizes = np.array([stretches[w] for w in words], float), np.array([len(w) for w in words])
         edges = model.lattice(words)
         ends, owners, starts, used = edges
         back_order = np.lexsort((owners, sizes[owners] - starts))
