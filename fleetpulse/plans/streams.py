@@ -85,15 +85,15 @@ def drop_redeliveries_stream(spark: SparkSession, data_dir: str, work: str | Non
 def health_firings(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
     """Every emission of the revising health stream, telemetry replayed in arrival order.
 
-    The recorded telemetry is landed as ``parts`` files in seq order and
-    streamed one file per micro-batch; with a watermark of 15 s disorder plus
+    The recorded telemetry is landed as ``parts`` ranges in seq order and
+    streamed one range per micro-batch; with a watermark of 15 s disorder plus
     90 s lateness, each batch emits the windows it opened or corrected. Rows
     carry the batch id, and ``provisional`` marks windows the watermark had
     not yet closed when emitted.
     """
     run = run_folder(spark, "health-firings")
-    replay_in_order(T.telemetry(spark, data_dir), "seq", f"{run}/input", parts)
-    readings = health_readings(table_stream(spark, f"{run}/input", max_files_per_trigger=1))
+    files = replay_in_order(T.telemetry(spark, data_dir), "seq", f"{run}/input", parts)
+    readings = health_readings(table_stream(spark, f"{run}/input", max_files_per_trigger=files))
     allowed = DISORDER_MS + LATENESS_MS
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from ..functions.json import payload_text
 from ..sinks.topics import store_path
 
+FILE_ROWS = 1_000_000
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     fs, p = store_path(spark, path)
@@ -58,19 +60,25 @@ def topic_envelopes(records: DataFrame) -> DataFrame:
         F.coalesce(F.transform("headers", lambda h: h["key"]), F.array().cast("array<string>")).alias("header_keys"))
 
 
-def replay_in_order(df: DataFrame, order: str, path: str, parts: int) -> str:
-    """Land a recorded table as ``parts`` files in arrival order, so a file stream replays it in order.
+def replay_in_order(df: DataFrame, order: str, path: str, parts: int, file_rows: int = FILE_ROWS) -> int:
+    """Land a recorded table as ``parts`` ranges in arrival order, so a file stream replays it in order.
 
     Each range of ``order`` is written by its own job, one after the other,
-    so file modification times follow arrival order.
+    so file modification times follow arrival order. All ranges have the same
+    number of files, about one for every ``file_rows`` rows. It is returned: a
+    stream that takes that many files per trigger reads one range per batch.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
     if bounds["lo"] is None:
         df.limit(0).write.parquet(f"{path}/part=0")
-        return path
+        return 1
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, -(-(hi - lo + 1) // parts))
+    files = -(-bounds["n"] // (parts * file_rows))
     for i, start in enumerate(range(lo, hi + 1, step)):
         chunk = df.filter((F.col(order) >= start) & (F.col(order) < start + step))
-        chunk.coalesce(1).write.parquet(f"{path}/part={i:05d}")
-    return path
+        folder = f"{path}/part={i:05d}"
+        chunk.repartition(files).write.parquet(folder)
+        for _ in range(files - len(df.sparkSession.read.parquet(folder).inputFiles())):     # tasks without rows leave no file
+            chunk.limit(0).write.mode("append").parquet(folder)
+    return files

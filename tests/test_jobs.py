@@ -22,7 +22,7 @@ from fleetpulse.session import run_folder
 from fleetpulse.sinks.timeseries import read_collection, write_documents
 from fleetpulse.streaming.health import health_windows_stream, latest_by_batch
 from fleetpulse.streaming.runner import batch_writer, run_available
-from fleetpulse.streaming.sources import table_stream
+from fleetpulse.streaming.sources import replay_in_order, table_stream
 
 # Code points with the Unicode White_Space property.
 WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d \u0085       "
@@ -172,3 +172,11 @@ def test_live_dashboard_stream_frame_equals_batch(spark, sf_mid):
     q.awaitTermination()
     want = spark_rows(DB.live_dashboard(summaries), DB.LIVE_COLUMNS)
     assert frames and sorted(frames[-1], key=repr) == sorted(want, key=repr)
+
+
+def test_replayed_ranges_have_equally_many_files(spark, tmp_path):
+    rows = spark.range(1000).filter("id < 240 or id >= 990")       # two of four ranges are empty
+    files = replay_in_order(rows, "id", f"{tmp_path}/in", 4, file_rows=25)
+    ranges = [spark.read.parquet(f"{tmp_path}/in/part={i:05d}") for i in range(4)]
+    assert files == 3 and [len(r.inputFiles()) for r in ranges] == [3] * 4
+    assert [r.count() for r in ranges] == [240, 0, 0, 10]
