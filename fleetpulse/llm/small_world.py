@@ -126,11 +126,30 @@ class SmallWorld:
             open_, beam = np.concatenate(wide), 4 * beam
         return tuple(np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
 
-    def audited_beam(self, least: float, recall: float, audits: int = 128) -> int:
-        """Smallest beam, doubling from 16, with this recall on a sample of the graph's own vectors."""
-        asked = np.linspace(0, len(self.vectors) - 1, min(audits, len(self.vectors))).astype(int)
-        truth = int((self.vectors[asked] @ self.vectors.T >= least).sum())
-        beam = 16
-        while beam < len(self.vectors) and len(self.within(self.vectors[asked], least, beam)[0]) < recall * truth:
+    def audited_beam(self, queries: np.ndarray, own: np.ndarray, least: float, recall: float, enough: int = 400) -> int:
+        """Smallest beam, doubling from 16, that finds this share of the links of sampled queries.
+
+        ``own`` is the place of each query in the graph, -1 for one from elsewhere; no vector
+        counts as a match of itself. Queries are compared with all vectors, in order, until
+        ``enough`` of them have links, and each of these weighs the same. When too few have
+        any, beams below 128 are not trusted.
+        """
+        asked, links = [], []
+        step = max(1, 2**24 // len(self.vectors))
+        for at in range(0, len(queries), step):
+            close = queries[at: at + step] @ self.vectors.T >= least
+            inside = np.flatnonzero(own[at: at + step] >= 0)
+            close[inside, own[at + inside]] = False
+            counts = close.sum(1)
+            asked.extend(at + np.flatnonzero(counts))
+            links.extend(counts[counts > 0])
+            if len(asked) >= enough:
+                break
+        beam = 16 if len(asked) >= enough else 128
+        while asked and beam < len(self.vectors):
+            who, found = self.within(queries[asked], least, beam)
+            hits = np.bincount(who[found != own[asked][who]], minlength=len(asked))
+            if np.minimum(1, hits / links).mean() >= recall:
+                break
             beam *= 2
         return beam

@@ -15,6 +15,11 @@ LEAST_COSINE = 0.9
 RECALL = 0.99
 SHARDS, QUERY_PARTS = 8, 8
 SHARD_VECTORS = 250_000
+AUDIT_VECTORS = 16_384       # drawn from all shards to test each graph
+
+
+_GRAPH = pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("beam", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()),
+                    ("heights", pa.list_(pa.int32())), ("links", pa.list_(pa.binary()))])
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -28,12 +33,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _built(group: pa.Table) -> pa.Table:
-    """One graph as a row: ids, vectors and the links of all levels as bytes."""
+def _built(group: pa.Table, audit: pa.Table) -> pa.Table:
+    """One graph as a row: ids, vectors and the links of all levels as bytes; ``audit`` has vectors of all shards."""
+    if not group.num_rows:
+        return _GRAPH.empty_table()
     vectors = _matrix(group.column("vector"))
     order = np.argsort(group.column("draw").to_numpy(), kind="stable")
     graph = SmallWorld.build(_unit(vectors[order]).astype(np.float32))
-    beam = graph.audited_beam(LEAST_COSINE - 1e-4, RECALL)
+    audit = audit.sort_by("key")
+    places = {key: at for at, key in enumerate(group.column("key").to_numpy()[order].tolist())}
+    own = np.array([places.get(key, -1) for key in audit.column("key").to_pylist()], np.int64)
+    asked = _unit(_matrix(audit.column("vector"))).astype(np.float32) if audit.num_rows else graph.vectors[:0]
+    beam = graph.audited_beam(asked, own, LEAST_COSINE - 1e-4, RECALL)
     return pa.table({
         "size": group.column("size").slice(0, 1), "shard": group.column("shard").slice(0, 1), "beam": pa.array([beam], pa.int32()),
         "ids": pa.array([group.column("key").to_numpy()[order].tobytes()], pa.binary()),
@@ -76,13 +87,16 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     keyed = rows.select(id_column, vector.alias("vector"), F.when(sound, F.xxhash64(vector)).alias("key"))
     distinct = stored(keyed.filter("key is not null").groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
                       .withColumn("size", F.size("vector")), "vectors")
-    shards = max(SHARDS, -(-distinct.count() // SHARD_VECTORS))
+    total = distinct.count()
+    shards = max(SHARDS, -(-total // SHARD_VECTORS))
     placed = distinct.withColumn("draw", F.xxhash64("key")).withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-    graphs = stored(placed.select("key", "vector", "size", "draw", "shard").groupBy("size", "shard").applyInArrow(
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    audit = placed.filter(F.pmod(F.xxhash64("draw"), F.lit(1_000_000)) < 1e6 * AUDIT_VECTORS / max(1, total)).select("key", "vector", "size", every_shard)
+    graphs = stored(placed.select("key", "vector", "size", "draw", "shard").groupBy("size", "shard").cogroup(audit.groupBy("size", "shard")).applyInArrow(
         _built, "size int, shard int, beam int, ids binary, vectors binary, heights array<int>, links array<binary>"), "graphs")
     every = F.explode(F.sequence(F.lit(0), F.lit(QUERY_PARTS - 1)))
     asked = placed.select("key", "vector", "size", F.pmod(F.shiftright("draw", 20), F.lit(QUERY_PARTS)).cast("int").alias("part"),
-                          F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+                          every_shard)
     met = asked.groupBy("size", "shard", "part").cogroup(graphs.withColumn("part", every).groupBy("size", "shard", "part")).applyInArrow(_met, "a long, b long")
     links = stored(met.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "vector-links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -9,6 +9,7 @@ import numpy as np
 import corpus_pipeline
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.frames import stored
+from fleetpulse.llm.small_world import SmallWorld
 from fleetpulse.llm.vector_duplicates import near_vectors
 
 
@@ -29,6 +30,26 @@ def test_vector_groups_equal_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_audit_counts_links_to_other_vectors_only():
+    class Narrow(SmallWorld):
+        """Finds nothing but the queries themselves with a beam under 64."""
+
+        def within(self, queries, least, beam):
+            who, found = super().within(queries, least, beam)
+            sure = (beam >= 64) | (np.einsum("nd,nd->n", queries[who], self.vectors[found]) > 0.9999)
+            return who[sure], found[sure]
+
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(600, 32))
+    vectors[300:] = vectors[:300] + draw.normal(size=(300, 32)) * 0.1
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    built = SmallWorld.build(vectors[draw.permutation(600)])
+    own = np.arange(600)
+    assert built.audited_beam(built.vectors, own, 0.9, 0.99) < 64
+    assert Narrow(built.vectors, built.heights, built.links).audited_beam(built.vectors, own, 0.9, 0.99) == 64
+    assert built.audited_beam(built.vectors[:50], own[:50], 0.9, 0.99) == 128        # too few links to trust less
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 501), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
