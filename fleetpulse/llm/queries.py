@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (languages, line_rules, mixing, near_duplicates, pieces, secret_scan, sharding, token_files,
+from fleetpulse.llm import (languages, line_rules, merkle, mixing, near_duplicates, pieces, secret_scan, sharding, token_files,
                             vector_duplicates, weak_quality)
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import documents, read_table
@@ -90,3 +90,15 @@ def token_file_rows(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     path = run_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, data_dir), path, _tokenizer_file("word_bpe_49k.json", tokenizer_dir), END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def merkle_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests that prove every document, and whether copies with a changed character count are found out."""
+    docs = documents(spark, data_dir)
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = [F.col(c) if c != "n_chars" else F.col(c).cast("decimal(20,0)") + 1 for c in fields]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, merkle.row_digest(*changed))
+    proven = merkle.merkle_manifest(docs.withColumn("_tampered", tampered), fields, keep=("doc_id", "_tampered"))
+    back = merkle.folded(F.coalesce("_tampered", "leaf"), F.col("witness"))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("witness")), 256).alias("proof_sha256"),
+                         back.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
