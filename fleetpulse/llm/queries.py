@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (languages, line_rules, merkle, mixing, near_duplicates, pieces, secret_scan, sharding, token_files,
+from fleetpulse.llm import (alignment, languages, line_rules, merkle, mixing, near_duplicates, pieces, secret_scan, sharding, token_files,
                             vector_duplicates, weak_quality)
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import documents, read_table
@@ -102,3 +102,12 @@ def merkle_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     back = merkle.folded(F.coalesce("_tampered", "leaf"), F.col("witness"))
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("witness")), 256).alias("proof_sha256"),
                          back.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under two tokenizers, aligned, with the corpus-wide support of their links."""
+    aligned = alignment.align_tokens(documents(spark, data_dir), _tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                                     _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
