@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (alignment, languages, line_rules, merkle, mixing, near_duplicates, pieces, secret_scan, sharding, token_files,
-                            vector_duplicates, weak_quality)
+                            toxicity, vector_duplicates, weak_quality)
 from fleetpulse.session import run_folder
 from fleetpulse.sources.tables import documents, read_table
 
 SHARDS = 8
 END_ID = 2
+TOXIC_FROM = 0.7
 
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
@@ -111,3 +112,12 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of two thirds of them; the rest is held out to measure accuracy."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.learn_toxicity(docs.filter(~held_out), read_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                                       (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "terms")

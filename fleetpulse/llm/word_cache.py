@@ -15,7 +15,7 @@ class WordCache(dict):
     def learn(self, texts: list[list[str]]) -> None:
         """Encode all words of a batch that are still unknown, in one call."""
         words = set().union(*texts)
-        unknown = words - self.keys()
+        unknown = {w for w in words if w not in self}      # a set difference would walk through all known words
         if len(self) + len(unknown) > self.limit:
             self.clear()
             unknown = words
