@@ -8,7 +8,12 @@ from ..operators import dashboard as DB
 from ..operators import documents as D
 from ..operators import quality as Q
 from ..operators import reporting as R
+from ..operators import rollups as U
+from ..operators import trips as TR
+from ..operators.dashboard import ZONE
+from ..operators.readings import health_readings
 from ..schemas import DASHBOARD_TOPIC
+from ..session import run_folder
 from ..sources import tables as T
 from .health import vehicle_health
 
@@ -91,3 +96,38 @@ def dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return DB.fleet_snapshot(_dashboard_summaries(spark, data_dir))
+
+
+def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's trips with duration, distance, passengers and fuel."""
+    return TR.trip_report(T.telemetry(spark, data_dir))
+
+
+def depot_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles on the road, trips, kilometres, fuel and alarms per depot and day."""
+    return TR.depot_daily_report(trip_report(spark, data_dir), T.vehicles(spark, data_dir), T.alarm_events(spark, data_dir), ZONE)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many windows and vehicles each alarm threshold would flag, to choose thresholds."""
+    return U.threshold_sweep(health_readings(T.telemetry(spark, data_dir)))
+
+
+def engine_alarm_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly vehicle features with a label: does an engine alarm follow within 24 hours?"""
+    return U.engine_alarm_dataset(T.telemetry(spark, data_dir), T.alarm_events(spark, data_dir))
+
+
+def telemetry_rollup_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Minute, hour and day tables of every metric, from one scan of the readings.
+
+    They are written to ``minute``, ``hour`` and ``day`` below the work folder; the coarser
+    ones are merged from the minutes. Returns the rows of all three.
+    """
+    run = work or run_folder(spark, "rollup")
+    U.minute_sums(T.telemetry(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/minute")
+    minutes = spark.read.parquet(f"{run}/minute")
+    for resolution, start in (("hour", U.hour_start()), ("day", U.local_day_start(ZONE))):
+        U.merged_sums(minutes, start).write.mode("overwrite").parquet(f"{run}/{resolution}")
+    rows = [U.rollup_rows(spark.read.schema(minutes.schema).parquet(f"{run}/{r}"), r) for r in ("minute", "hour", "day")]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

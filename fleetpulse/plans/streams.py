@@ -25,6 +25,7 @@ from ..sinks.timeseries import read_collection, write_documents
 from ..sinks.topics import read_topic_log, summary_messages, write_topic_batch
 from ..sources import tables as T
 from ..streaming.health import health_windows_stream, latest_by_batch, sliding_count_stream
+from ..streaming.positions import live_positions, upsert_positions
 from ..streaming.redelivery import filter_copies
 from ..streaming.runner import batch_writer, run_available
 from ..streaming.sources import log_topics, replay_in_order, table_stream, topic_envelopes
@@ -82,6 +83,17 @@ def drop_redeliveries_stream(spark: SparkSession, data_dir: str, work: str | Non
     return spark.read.parquet(f"{run}/out").drop("batch")
 
 
+def live_positions_job(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Every vehicle's last known position, speed and passengers, from the telemetry topics read as a stream.
+
+    A later call with the same folder ``work`` goes on from the saved progress.
+    """
+    run = work or run_folder(spark, "positions")
+    records = log_topics(spark, T.table_path(data_dir, "broker_records"), TELEMETRY_TOPICS, files_per_batch)
+    run_available(records, f"{run}/checkpoint", lambda batch, batch_id: upsert_positions(batch, batch_id, f"{run}/table"), output_mode="append")
+    return live_positions(spark, f"{run}/table")
+
+
 def health_firings(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
     """Every emission of the revising health stream, telemetry replayed in arrival order.
 
