@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,15 +174,16 @@ def decode_json_readings(df: DataFrame, col: str = "json") -> DataFrame:
 # --- redelivery filter -------------------------------------------------------
 
 def _greedy_keep(pdf: pd.DataFrame, horizon_us: int) -> pd.DataFrame:
-    """Of one id's open copies in arrival order, keep each unless a kept one came within the horizon."""
+    """Of one id's open copies in arrival order, keep each unless a kept one was received within the horizon before it."""
     pdf = pdf.sort_values("seq", kind="stable")
-    last_kept = None
+    kept_times: list[int] = []
     keep = []
     for t in pdf["t"].tolist():
-        shadowed = last_kept is not None and 0 <= t - last_kept <= horizon_us
+        place = bisect_right(kept_times, t)
+        shadowed = place > 0 and t - kept_times[place - 1] <= horizon_us
         keep.append(not shadowed)
         if not shadowed:
-            last_kept = t
+            kept_times.insert(place, t)
     return pdf.loc[keep, ["seq"]]
 
 
@@ -192,8 +195,8 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     against unflagged messages settles them without any ordering. Only the
     few copies left over need the sequential rule (a kept copy shadows later
     copies; dropped ones do not renew the horizon). Copies of an id are replayed
-    in pieces that lie further apart than the horizon, so that a piece stays
-    small however long the history is.
+    in pieces whose receive times lie further apart than the horizon, so that
+    a piece stays small however long the history is.
     """
     horizon_us = horizon_ms * 1000
     m = messages.withColumn("t", F.unix_micros("received_at"))
@@ -211,9 +214,8 @@ def drop_redeliveries(messages: DataFrame, horizon_ms: int = HORIZON_MS) -> Data
     shadow = probe.join(near, ["mid", "_b"]).filter(
         (F.col("pseq") < F.col("seq")) & (F.col("t") - F.col("pt")).between(0, horizon_us)).select("seq").distinct()
     open_dups = dups.select("seq", "mid", "t").join(shadow, "seq", "left_anti")
-    in_order = Window.partitionBy("mid").orderBy("seq")
-    latest = F.max("t").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = open_dups.withColumn("_apart", F.coalesce(F.col("t") - latest > horizon_us, F.lit(True)).cast("int"))
+    in_order = Window.partitionBy("mid").orderBy("t", "seq")
+    apart = open_dups.withColumn("_apart", F.coalesce(F.col("t") - F.lag("t").over(in_order) > horizon_us, F.lit(True)).cast("int"))
     pieces = apart.withColumn("_piece", F.sum("_apart").over(in_order))
     sized = pieces.withColumn("_copies", F.count("*").over(Window.partitionBy("mid", "_piece")))
     replayed = sized.filter("_copies > 1").select("mid", "_piece", "seq", "t").groupBy("mid", "_piece").applyInPandas(

@@ -36,14 +36,13 @@ def prior_max(rows, order_key, value_key):
 
 def kept_messages(rows, horizon_us=20_000_000):
     """Sequential redelivery filter over (seq, mid, dup, t in microseconds) rows; returns kept seqs."""
-    last = {}
+    times = {}
     kept = []
     for r in sorted(rows, key=lambda r: r["seq"]):
-        prev = last.get(r["mid"])
-        if r["dup"] and prev is not None and 0 <= r["t"] - prev <= horizon_us:
+        if r["dup"] and any(0 <= r["t"] - t <= horizon_us for t in times.get(r["mid"], [])):
             continue
         kept.append(r["seq"])
-        last[r["mid"]] = r["t"]
+        times.setdefault(r["mid"], []).append(r["t"])
     return kept
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ import brute
 from fleetpulse.operators import ingest as I
 from fleetpulse.operators.ordered import previous_row, prior_max, running_total
 from fleetpulse.plans import arrival, ingest, reports
+from fleetpulse.streaming.redelivery import filter_copies
 
 
 def _key(t):
@@ -115,3 +117,20 @@ def test_step_audit_matches_python_lag(spark, sf_small):
             if a is not None and b is not None and abs(round(b - a, 8)) > 20:
                 speed_jumps.add(cur.seq)
     assert speed_jumps == {s for s, j in got.items() if "speed" in j}
+
+
+def test_every_kept_copy_shadows_later_ones(spark, tmp_path):
+    """Receive times out of order, and one clock far ahead, made up for the test; one batch and many give the same."""
+    draw = random.Random(4)
+    rows = [dict(seq=i, mid=1, dup=True, t=t * 1_000_000) for i, t in enumerate([100, 50, 115])]
+    rows += [dict(seq=3 + i, mid=draw.randint(2, 4), dup=draw.random() < 0.7, t=(2 * i + draw.randint(0, 60)) * 1_000_000) for i in range(200)]
+    rows[40]["t"] = 4_000_000_000_000_000
+    messages = spark.createDataFrame([(r["seq"], r["mid"], r["dup"], r["t"]) for r in rows], "seq long, mid int, dup boolean, t long").withColumn(
+        "received_at", F.timestamp_micros("t")).drop("t")
+    expected = sorted(brute.kept_messages(rows))
+    assert 2 not in expected and sorted(r.seq for r in I.drop_redeliveries(messages).collect()) == expected
+    found = []
+    for batch in range(5):
+        part = messages.filter(F.floor(F.col("seq") / 41) == batch)
+        filter_copies(part, str(tmp_path), batch, lambda kept: found.extend(r.seq for r in kept.collect()))
+    assert sorted(found) == expected
