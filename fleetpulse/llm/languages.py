@@ -22,7 +22,7 @@ from fleetpulse.llm.word_cache import WordCache
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 400
-LONGEST_PIECE, LONGEST_WORD = 6, 60
+LONGEST_PIECE, LONGEST_WORD = 6, 24      # 24 letters that were never seen still have a chance above the least double
 _WORDS = re.compile(r"[^\W\d_]+")
 _SCALE = 16.0       # per character, keeps products of probabilities within range
 
@@ -80,7 +80,7 @@ class PieceLanguages:
         return np.log(reached[np.arange(len(words)), sizes])
 
     def text_scores(self, texts: list[str | None]) -> np.ndarray:
-        """Summed scores of the words of each text; longer words count in stretches of 60 letters."""
+        """Summed scores of the words of each text; longer words count in stretches of 24 letters."""
         if self.cache is None:
             self.cache = WordCache(self.word_scores)
         cut = [[w for w in _WORDS.findall((t or "").lower())] for t in texts]
@@ -97,7 +97,7 @@ def fit_pieces(counts: dict[str, dict[str, int]], vocabulary: list[str], rounds:
 
     A round adds up how often each piece is used over all segmentations, by the chance of
     each. One more count for every piece keeps unseen ones possible. Longer words count in
-    stretches of 60 letters, as they do in scores.
+    stretches of 24 letters, as they do in scores.
     """
     names = sorted(counts)
     pieces = {p: i for i, p in enumerate(vocabulary)}
