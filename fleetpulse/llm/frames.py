@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.session import run_folder
 
+SLICE_BYTES = 8_000_000
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
@@ -21,14 +23,24 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and (batch.num_rows > rows or batch.nbytes > SLICE_BYTES):
+        half = batch.num_rows // 2
+        yield from _slices(batch.slice(0, half), rows)
+        yield from _slices(batch.slice(half), rows)
+    else:
+        yield batch
+
+
 def map_slices(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
                rows: int = 1000) -> DataFrame:
-    """Apply ``work`` to slices of at most ``rows`` rows, which bounds a Python worker's memory."""
+    """Apply ``work`` to slices of at most ``rows`` rows and 8 MB, or one longer row, which bounds a Python worker's memory."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                yield work(batch.slice(start, rows))
+            for part in _slices(batch, rows):
+                if part.num_rows:
+                    yield work(part)
 
     return frame.mapInArrow(run, schema)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,20 +124,22 @@ def learn_line_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     """Learn a field from texts marked good (1) or poor (0).
 
     About ``sample`` texts of each mark are used, chosen by a hash of the id, with all
-    their lines. Returns None when a mark has no text.
+    their lines; rows that repeat an id count once. Returns None when a mark has no text.
     """
     known = labels.select(F.col(id_column).alias("_id"), F.col(quality_column).alias("_mark")).filter("_mark in (0, 1)").distinct()
     sizes = {r["_mark"]: r["n"] for r in known.groupBy("_mark").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
     draw = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < F.when(F.col("_mark") == 0, 1e6 * sample / sizes[0]).otherwise(1e6 * sample / sizes[1])
-    drawn = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("_text")).join(known.filter(draw), "_id")
+    drawn = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("_text")).join(
+        F.broadcast(known.filter(draw)), "_id")       # some 2 * sample ids, however many documents there are
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [line_features((x or b"").split(b"\n")).astype(np.float32).tobytes() for x in batch.column(0).to_pylist()]
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["lines", "mark"])
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], names=["lines", "mark", "owner"])
 
-    found = map_slices(drawn.select("_text", F.col("_mark").cast("int")), described, "lines binary, mark int").collect()
+    found = map_slices(drawn.select("_text", F.col("_mark").cast("int"), F.xxhash64("_id")), described, "lines binary, mark int, owner long"
+                       ).dropDuplicates(["owner", "mark"]).select("lines", "mark").collect()
     groups = [[np.frombuffer(r["lines"], np.float32).reshape(-1, FEATURES) for r in sorted(found) if r["mark"] == mark] for mark in (0, 1)]
     return fit_lines(groups) if all(groups) else None
 
@@ -170,15 +173,19 @@ def line_quality(docs: DataFrame, field: LineField | None, text_column: str = "t
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
     three-word windows that occur again), ``content_share``, ``base_failed`` and
     ``kept``. A null or empty text counts as no words and fails. Without a field
-    all lines are content.
+    all lines are content. ``text_column`` may name a field of a kept struct, as in
+    ``row.text``; the text is then sent to Python once.
     """
-    texts = docs.select(*keep, F.col(text_column).cast("binary").alias("_text"))
+    holder, _, inner = text_column.partition(".")
+    nested = bool(inner) and holder in keep
+    texts = docs.select(*keep) if nested else docs.select(*keep, F.col(text_column).cast("binary").alias("_text"))
     fields = [(c, texts.schema[c].dataType.simpleString()) for c in keep]
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_share", "base_failed", "kept"]
     types = [pa.int64()] * 5 + [pa.float64()] + [pa.bool_()] * 2
 
     def judged(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = list(zip(*(_figures(x, field) for x in batch.column(len(keep)).to_pylist()))) or [()] * 8
+        column = pc.struct_field(batch.column(keep.index(holder)), inner).cast(pa.binary()) if nested else batch.column(len(keep))
+        rows = list(zip(*(_figures(x.as_py(), field) for x in column)))
         return pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *(pa.array(v, t) for v, t in zip(rows, types))],
                                           names=[*keep, *names])
 
