@@ -108,7 +108,7 @@ class TokenPair:
                       {i: bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())})
         self.sizes = [np.array([len(side.get(i, b"")) for i in range(1 + max(side))]) for side in self.spelt]
         self.names = [[np.array([f"{i}{mark}" for i in range(1 + max(side))], object) for mark in (",", end)] for side, end in zip(self.spelt, "|;")]
-        self.cache = WordCache(self._aligned, 300_000)
+        self.cache = WordCache(self._aligned, 250_000)
 
     def _aligned(self, stretches: list[str]) -> list[tuple | None]:
         """Groups, token counts and linked pairs of stretches; None where the bytes of the tokens are not the text."""
@@ -250,7 +250,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, text_co
         return pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *_results([next(found) if t else None for t in column])], names=[*keep, *names])
 
     long = F.coalesce(F.length("_text") > RANGE_CHARS, F.lit(False))
-    short = map_slices(texts.filter(~long), aligned, f"{kept}, {_DONE}")
+    short = map_slices(texts.filter(~long), aligned, f"{kept}, {_DONE}", rows=300)
 
     def ranges(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []

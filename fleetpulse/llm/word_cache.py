@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+PART = 30_000
+
 
 class WordCache(dict):
     """Maps words to what ``encode`` makes of them; emptied when it would pass ``limit`` words."""
@@ -13,12 +15,13 @@ class WordCache(dict):
         self.encode, self.limit = encode, limit
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Encode all words of a batch that are still unknown, in one call."""
+        """Encode all words of a batch that are still unknown, in parts of up to 30,000."""
         words = set().union(*texts)
         unknown = {w for w in words if w not in self}      # a set difference would walk through all known words
         if len(self) + len(unknown) > self.limit:
             self.clear()
             unknown = words
-        if unknown:
-            ordered = list(unknown)
-            self.update(zip(ordered, self.encode(ordered)))
+        ordered = list(unknown)
+        for at in range(0, len(ordered), PART):
+            part = ordered[at: at + PART]
+            self.update(zip(part, self.encode(part)))
