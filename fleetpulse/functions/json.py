@@ -39,6 +39,7 @@ def numeric_text(text_field) -> Column:
 
 
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}       # "NaN" and "Infinity" are texts, not numbers
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

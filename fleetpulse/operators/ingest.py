@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import is_json_object, numeric_text, payload_text, string_at, variant_of
+from ..functions.json import NUMBERS_ONLY, is_json_object, numeric_text, payload_text, string_at, variant_of
 from ..functions.time import epoch_ms, epoch_timestamp
 from ..schemas import ALARM_PAYLOAD, ALARM_TOPICS, TELEMETRY_PAYLOAD, TELEMETRY_ROW, TELEMETRY_TOPICS
 from .readings import CM, battery_temperature, powertrain_type
@@ -39,7 +39,7 @@ def decode_telemetry(records: DataFrame) -> DataFrame:
     text = payload_text("value")
     d = records.withColumn("value_text", text)
     d = d.withColumn("_obj", is_json_object("value_text"))
-    d = d.withColumn("payload", F.when(F.col("_obj"), F.from_json("value_text", TELEMETRY_PAYLOAD)))
+    d = d.withColumn("payload", F.when(F.col("_obj"), F.from_json("value_text", TELEMETRY_PAYLOAD, NUMBERS_ONLY)))
     d = d.withColumn("ts", numeric_text(F.col("payload")["timestamp"]))
     reason = (F.when(~F.col("_obj"), F.lit("invalid_json"))
               .when(F.col("ts").isNull(), F.lit("bad_timestamp")))
@@ -97,7 +97,7 @@ def payload_readings(payload_text_col: Column, keys: list[Column]) -> list[Colum
     A payload that is not a JSON object gives null columns (callers drop
     it); a missing or non-numeric timestamp becomes event time 0.
     """
-    p = F.from_json(payload_text_col, TELEMETRY_PAYLOAD)
+    p = F.from_json(payload_text_col, TELEMETRY_PAYLOAD, NUMBERS_ONLY)
     cm = p[CM]
     ts = numeric_text(p["timestamp"])
     return [

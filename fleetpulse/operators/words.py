@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Line separators: CRLF, CR or LF.
 LINE_BREAK = r"\r\n|\r|\n"
-# Runs of Unicode white space (the White_Space property, not only ASCII).
-WHITE_SPACE = r"\p{IsWhite_Space}+"
+# Runs of Unicode white space (the White_Space property) and of the four ASCII separators.
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from ..operators import dashboard as DB
 from ..operators import documents as D
 from ..operators import health as H
 from ..operators.readings import health_readings
+from ..operators.replay import dashboard_frames, replayed_summaries
 from ..schemas import ALARM_TOPICS, DASHBOARD_TOPIC, STORAGE_TOPIC, TELEMETRY_TOPICS
 from ..session import run_folder
 from ..sinks.timeseries import read_collection, write_documents
@@ -195,3 +196,21 @@ def store_timeseries(spark: SparkSession, data_dir: str, root: str | None = None
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard frame: every vehicle's newest summary of the latest completed window."""
     return DB.live_dashboard(D.parse_summaries(T.broker_records(spark, data_dir), DASHBOARD_TOPIC))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """What the live dashboard showed for each completed window, and when.
+
+    The summary topic is read as a stream from the earliest position and landed in
+    ``work/summaries``; a later call with the same folder adds what arrived since. However
+    the stream is cut into batches, the frames are the same.
+    """
+    run = work or run_folder(spark, "dashboard")
+    topic = table_stream(spark, T.table_path(data_dir, "summary_replay"), files_per_batch)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        replayed_summaries(batch).write.mode("overwrite").parquet(f"{run}/summaries/batch={batch_id}")
+
+    run_available(topic, f"{run}/checkpoint", land, output_mode="append")
+    schema = replayed_summaries(T.read_table(spark, data_dir, "summary_replay")).schema
+    return dashboard_frames(spark.read.schema(schema).parquet(f"{run}/summaries"))
