@@ -27,7 +27,7 @@ def _row_hash(docs: DataFrame) -> Column:
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or consist mostly of boilerplate lines."""
     field = line_rules.learn_line_field(docs, read_table(spark, sf_dir, "labels"))
-    judged = line_rules.line_quality(docs.select("text", F.struct("*").alias("row")), field, keep=("row",))
+    judged = line_rules.line_quality(docs.select(F.struct("*").alias("row")), field, "row.text", keep=("row",))
     return judged.filter("kept").select("row.*")
 
 
