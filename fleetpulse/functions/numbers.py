@@ -2,26 +2,30 @@
 
 Sensors report decimals (tyre pressure and temperatures carry two digits).
 Summing them as doubles makes results depend on the order rows meet in a
-task. Instead each value is scaled to an integer number of micro-units,
-summed exactly as a long, and the mean is rounded with integer arithmetic, so
-every partitioning gives the same answer and ties round half up exactly.
+task. Instead each value is scaled to a whole number of micro-units. Doubles add
+whole numbers below 2^53 without error, so every partitioning gives the same
+answer, and the mean is rounded with integer arithmetic, ties half up. Only sums
+beyond that, which broken sensors send, are as exact as doubles are.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNIT_DIGITS = 6
 UNIT = 10 ** UNIT_DIGITS
+EXACT = 2 ** 52     # twice a smaller total is still a whole number without error
 
 
 def to_units(c) -> Column:
-    """Value scaled to micro-units as a long (null stays null, overflow gives null)."""
-    c = F.col(c) if isinstance(c, str) else c
+    """Value scaled to whole micro-units, as a double; null, NaN and infinite values give null."""
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
     # Values carry at most a few decimals, so the scaled double sits next to
     # an integer and nearest-integer rounding (rint) is exact.
-    return F.rint(c.cast("double") * float(UNIT)).try_cast("long")
+    return F.when(F.abs(c) <= sys.float_info.max / UNIT, F.rint(c * float(UNIT)))
 
 
 def threshold_units(value: float) -> int:
@@ -34,10 +38,11 @@ def rounded_mean(total_units, n, digits: int = 4) -> Column:
     n = F.col(n) if isinstance(n, str) else n
     denom = (n.cast("long") * F.lit(10 ** (UNIT_DIGITS - digits))) * 2
     num = F.abs(total_units) * 2 + denom / 2
-    num = num.cast("long")
+    num = num.try_cast("long")
     quotient = ((num - F.pmod(num, denom)) / denom).cast("long")
     signed = F.when(total_units < 0, -quotient).otherwise(quotient)
-    return F.when(n > 0, signed / float(10 ** digits))
+    beyond = F.round(total_units / n / float(UNIT), digits)
+    return F.when(n > 0, F.when(F.abs(total_units) < EXACT, signed / float(10 ** digits)).otherwise(beyond))
 
 
 def exact_mean(total_units, n) -> Column:

@@ -85,6 +85,14 @@ def parse_telemetry(records: DataFrame) -> DataFrame:
     return flatten_payload(d.filter(F.col("reason").isNull()), ["topic", "partition", "offset"])
 
 
+def decoded_records(records: DataFrame) -> DataFrame:
+    """All telemetry records, decoded once: ``outcome`` is 'reading' or 'reject', and rejects keep their text and a reason."""
+    d = decode_telemetry(records.filter(F.col("topic").isin(TELEMETRY_TOPICS)))
+    rejected = F.col("reason").isNotNull()
+    return flatten_payload(d, ["topic", "partition", "offset", "reason", F.when(rejected, F.col("value_text")).alias("value_text"),
+                               F.when(rejected, "reject").otherwise("reading").alias("outcome")])
+
+
 def parse_rejects(records: DataFrame) -> DataFrame:
     """Telemetry records that cannot be parsed, with the reason."""
     d = decode_telemetry(records.filter(F.col("topic").isin(TELEMETRY_TOPICS)))

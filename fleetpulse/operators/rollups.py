@@ -77,7 +77,8 @@ def threshold_sweep(readings: DataFrame) -> DataFrame:
         size = F.greatest(F.col(n), F.lit(1)) * unit
         down = (F.col(total) - F.pmod(F.col(total), size)) / size
         exact = F.pmod(F.col(total), size) == 0
-        return F.when(F.col(n) > 0, F.when(exact | F.lit(not up), down).otherwise(down + 1)).cast("long")
+        step = F.when(exact | F.lit(not up), down).otherwise(down + 1)
+        return F.when(F.col(n) > 0, F.greatest(F.least(step, F.lit(1e15)), F.lit(-1e15))).cast("long")
 
     steps = F.array(*(F.struct(F.lit(kind).alias("alarm_kind"), step.alias("step")) for kind, step in {
         "tyre": -reached("tyre_sum", "tyre_n", tenth, True),        # the lower the mean, the more thresholds flag it

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import HEALTH_WINDOW, PROFILE_WINDOW, HealthThresholds
 from ..operators import health as H
 from ..operators.readings import health_readings
+from ..session import run_folder
 from ..sources.tables import telemetry
 
 
@@ -45,8 +46,12 @@ def flag_alarms(spark: SparkSession, data_dir: str, thresholds: HealthThresholds
     return H.flag_alarms(_readings(spark, data_dir), thresholds or HealthThresholds())
 
 
-def alarm_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.alarm_feeds(vehicle_health(spark, data_dir))
+def alarm_feeds(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Write each alarm kind's windows to its own output ``work/alarm_kind=<kind>``, from one computation; returns all of them."""
+    run = work or run_folder(spark, "alarm-feeds")
+    feeds = H.alarm_feeds(vehicle_health(spark, data_dir))
+    feeds.write.mode("overwrite").partitionBy("alarm_kind").parquet(run)
+    return spark.read.schema(feeds.schema).parquet(run).select(*feeds.columns)
 
 
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ..operators import documents as D
 from ..operators import quality as Q
 from ..operators import reporting as R
 from ..operators import rollups as U
+from ..operators import ridership
 from ..operators import trips as TR
 from ..operators.dashboard import ZONE
 from ..operators.readings import health_readings
@@ -70,10 +71,6 @@ def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alarm_context(T.alarm_events(spark, data_dir), T.telemetry(spark, data_dir))
 
 
-def running_alarm_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.running_alarm_count(T.alarm_events(spark, data_dir))
-
-
 def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alarm_episodes(vehicle_health(spark, data_dir))
 
@@ -103,6 +100,11 @@ def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.trip_report(T.telemetry(spark, data_dir))
 
 
+def ridership_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and alightings per map area and local hour of day, to plan routes and timetables."""
+    return ridership.ridership_map(T.telemetry(spark, data_dir), ZONE)
+
+
 def depot_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles on the road, trips, kilometres, fuel and alarms per depot and day."""
     return TR.depot_daily_report(trip_report(spark, data_dir), T.vehicles(spark, data_dir), T.alarm_events(spark, data_dir), ZONE)

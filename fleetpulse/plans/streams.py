@@ -25,6 +25,7 @@ from ..session import run_folder
 from ..sinks.timeseries import read_collection, write_documents
 from ..sinks.topics import read_topic_log, summary_messages, write_topic_batch
 from ..sources import tables as T
+from ..streaming.alarms import COUNTS, count_alarms
 from ..streaming.health import health_windows_stream, latest_by_batch, sliding_count_stream
 from ..streaming.positions import live_positions, upsert_positions
 from ..streaming.redelivery import filter_copies
@@ -95,6 +96,17 @@ def live_positions_job(spark: SparkSession, data_dir: str, work: str | None = No
     return live_positions(spark, f"{run}/table")
 
 
+def running_alarm_count(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """After every alarm message, the vehicle's number of alarms so far, from the alarm table read as a stream.
+
+    ``work`` keeps the totals; a later call with the same folder counts on from them.
+    """
+    run = work or run_folder(spark, "alarm-count")
+    alarms = table_stream(spark, T.table_path(data_dir, "alarm_events"), files_per_batch)
+    run_available(alarms, f"{run}/checkpoint", lambda batch, batch_id: count_alarms(batch, batch_id, run), output_mode="append")
+    return spark.read.schema(COUNTS).parquet(f"{run}/counts").drop("batch")
+
+
 def health_firings(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
     """Every emission of the revising health stream, telemetry replayed in arrival order.
 

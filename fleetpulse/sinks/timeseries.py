@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_day
 
 
+def series_index(column: str) -> dict[str, str]:
+    """Write options for a Bloom filter on a key, by which lookups skip row groups where its dictionary doesn't settle it."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true"}
+
+
 def write_documents(docs: DataFrame, root: str, batch_id: int) -> None:
     """Append a batch of documents (columns collection, timestamp, metadata, body, ...) to their tables.
 
@@ -27,7 +32,7 @@ def write_documents(docs: DataFrame, root: str, batch_id: int) -> None:
            .withColumn("batch", F.lit(int(batch_id)).cast("long"))
            .hint("rebalance", "collection", "date")      # splits a day that outgrows one task
            .sortWithinPartitions("collection", "date", F.col("metadata.series"), "timestamp"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**series_index("metadata.series"))
      .partitionBy("collection", "date", "batch").parquet(root))
     (bad.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/_rejects"))

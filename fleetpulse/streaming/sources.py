@@ -16,6 +16,7 @@ from ..functions.json import payload_text
 from ..sinks.topics import store_path
 
 FILE_ROWS = 1_000_000
+FILES_PER_BATCH = 1000      # bounds the first batch over a long history
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -26,9 +27,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  schema: StructType | str | None = None) -> DataFrame:
     """A Parquet folder (or single file) read as a stream; without a schema, that of its current contents."""
-    r = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    r = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return r.option("pathGlobFilter", name).parquet(folder)

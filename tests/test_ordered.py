@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from fleetpulse.operators import ingest as I
 from fleetpulse.operators.ordered import previous_row, prior_max, running_total
-from fleetpulse.plans import arrival, ingest, reports
+from fleetpulse.plans import arrival, ingest, reports, streams
 from fleetpulse.streaming.redelivery import filter_copies
 
 
@@ -92,7 +92,7 @@ def test_redelivery_edge_cases(spark):
 
 
 def test_running_alarm_count_counts_copies_once(spark, odd_dir):
-    got = {r.seq: r.running_alarms for r in reports.running_alarm_count(spark, odd_dir).collect()}
+    got = {r.seq: r.running_alarms for r in streams.running_alarm_count(spark, odd_dir).collect()}
     a = spark.read.parquet(f"{odd_dir}/alarm_events.parquet").select("seq", "license_plate").collect()
     seen = {}
     per_seq = {}
