@@ -6,6 +6,7 @@ that Python and Java share; letters in its fixed parts match as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _parser as regex_parser
 
@@ -38,6 +39,7 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
+BLOCK = 128  # spans handled at once; arrays and texts that grow are copied at every step, so they must stay short
 _GAP = "\0"  # stands for text that a pattern leaves open
 
 
@@ -101,6 +103,17 @@ def candidates(texts: DataFrame, text: str, rules: tuple[Rule, ...] = RULES) ->
     return met.filter("bits = all_bits").groupBy("text_key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once and use it several times, also within lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` items."""
+    return _with(values, lambda all_values: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_values), F.lit(1)), F.lit(BLOCK)),
+                                                        lambda at: F.slice(all_values, at, F.lit(BLOCK))))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of a rule as structs; positions add up the lengths of the matches and of the texts between."""
     pattern = F.lit(rule.pattern)
@@ -108,13 +121,22 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["all"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= max(1, rule.least), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        fits = F.length(part["value"]) >= max(1, rule.least)
+        return F.struct(end.alias("at"), F.when(fits, F.concat(done["spans"], F.array(span(start, end)))).otherwise(done["spans"]).alias("spans"))
+
+    def joined(blocks: Column) -> Column:
+        """Move the spans of each block behind the text of the blocks before it."""
+        starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), lambda done, block: F.struct(
+            (done["at"] + block["at"]).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts")), lambda done: done["starts"])
+        return F.flatten(F.zip_with(blocks, starts, lambda block, by: F.transform(block["spans"], lambda s: span(s["start"] + by, s["end"] + by))))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    found = _with(F.transform(_blocks(parts), lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)), joined)
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
@@ -142,11 +164,20 @@ def span_text(spans: Column) -> Column:
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
     """The text with every span replaced; overlapping spans count as one."""
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.when(fresh, F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask)))
-                        .otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+    def replaced(done: Column, block: Column) -> Column:
+        """Add the text from where the last block ended to the end of this one."""
+        first = done["at"]
+
+        def step(passed: Column, span: Column, part: Column) -> Column:
+            between = F.substring(part, passed["at"] - first + 1, span["start"] - passed["at"])
+            out = F.when(span["start"] >= passed["at"], F.concat(passed["out"], between, F.lit(mask))).otherwise(passed["out"])
+            return F.struct(out.alias("out"), F.greatest(passed["at"], span["end"]).alias("at"))
+
+        length = F.greatest(F.array_max(F.transform(block, lambda s: s["end"])) - first, F.lit(0))
+        here = _with(F.substring(text, first + 1, length), lambda part: F.aggregate(
+            block, F.struct(F.lit("").alias("out"), first.alias("at")), lambda passed, span: step(passed, span, part)))
+        return _with(here, lambda new: F.struct(F.concat(done["out"], F.array(new["out"])).alias("out"), new["at"].alias("at")))
 
-    replaced = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step,
-                           lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    whole = F.aggregate(_blocks(spans), F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at")), replaced,
+                        lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
