@@ -34,7 +34,7 @@ PAIR_BITS = 15              # a pair is one integer: first id << 15 | second id
 SMALL_GROUP = 4_096         # links; the pairs of larger groups are counted instead of listed
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""      # where the byte-level tokenizer cuts texts
 _CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)")       # no token of either tokenizer reaches over these places
-_SPACES = re.compile(r"\s\s|\0")                # without these, every space and line break is such a place
+_SPACES = re.compile(r"\s\s|\0| \Z")            # without these, every space and line break is such a place
 _PARTS = "ok boolean, head string, closed string, tail string, n_a long, n_b long, pairs array<int>, times array<long>"
 _DONE = "groups string, n_a long, n_b long, n_groups long, n_links long, pairs array<int>, times array<long>"
 

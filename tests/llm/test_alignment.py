@@ -91,6 +91,15 @@ def test_alignment_equals_plain_groups(spark, libraries, texts, tmp_path):
                             sum(n * counts[pq] for pq, n in links.items()), sha256(shown.encode()).hexdigest() if shown else ""), texts[i] and texts[i][:60]
 
 
+def test_a_space_at_the_end_keeps_the_tokens(libraries):
+    with open(_model("byte_bpe_50k.json"), "rb") as first, open(_model("piece_bpe_32k.model"), "rb") as second:
+        pair = alignment.TokenPair(first.read(), second.read())
+    made_up = ["one word ", "a", "two\nlines ", "x\n", "a  b ", "."]
+    for text, found in zip(made_up, pair.align([" " + text for text in made_up])):
+        sides = libraries(text)
+        assert found[:3] == (";".join(map(alignment.group_text, _groups(*sides))), *map(len, sides)), text
+
+
 def test_fragments_join_in_any_order():
     """Tokens dealt to arbitrary byte ranges give the same groups however the ranges are joined."""
     draw = random.Random(5)
