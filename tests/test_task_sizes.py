@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import health, windows
 from fleetpulse.operators.readings import health_readings
+from fleetpulse.plans import health as plans
 from fleetpulse.sources import tables as T
 
 
@@ -34,3 +35,7 @@ def test_windows_over_a_full_hour_are_whole(spark):
     found = {r["window_start"]: r["count"] for r in health.sliding_count(readings, "license_plate", "event_ms", health.HEALTH_WINDOW).collect()}
     starts = {t - t % 5000 - 5000 * k for t in times[:-1] for k in range(12)}
     assert found == {s: sum(s <= t < s + 60_000 for t in times[:-1]) for s in starts} | {None: 12}
+
+
+def test_profile_alerts_spread_over_more_tasks(spark, sf_small, few_rows):
+    assert _used(plans.profile_alerts(spark, sf_small)) > few_rows
