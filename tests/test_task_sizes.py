@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import health, windows
 from fleetpulse.operators.readings import health_readings
 from fleetpulse.plans import health as plans
+from fleetpulse.plans import streams
 from fleetpulse.sources import tables as T
 
 
@@ -39,3 +40,8 @@ def test_windows_over_a_full_hour_are_whole(spark):
 
 def test_profile_alerts_spread_over_more_tasks(spark, sf_small, few_rows):
     assert _used(plans.profile_alerts(spark, sf_small)) > few_rows
+
+
+def test_topics_are_written_by_more_tasks(spark, sf_small, few_rows):
+    files = [f for f in streams.write_topics(spark, sf_small).inputFiles() if "topic=fleet.processing.bus.storage" in f]
+    assert len(files) > few_rows
