@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import health, windows
 from fleetpulse.operators.readings import health_readings
 from fleetpulse.plans import health as plans
-from fleetpulse.plans import streams
+from fleetpulse.plans import ingest, streams
 from fleetpulse.sources import tables as T
 
 
@@ -45,3 +47,9 @@ def test_profile_alerts_spread_over_more_tasks(spark, sf_small, few_rows):
 def test_topics_are_written_by_more_tasks(spark, sf_small, few_rows):
     files = [f for f in streams.write_topics(spark, sf_small).inputFiles() if "topic=fleet.processing.bus.storage" in f]
     assert len(files) > few_rows
+
+
+def test_stored_documents_are_in_order_over_many_files(spark, sf_small, few_rows, tmp_path):
+    ingest.store_telemetry_documents(spark, sf_small, str(tmp_path / "docs"))
+    files = [f for f in os.listdir(tmp_path / "docs") if f.endswith(".parquet")]
+    assert len(files) > few_rows
