@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import health, windows
+from fleetpulse.operators import cleaning, health, windows
 from fleetpulse.operators.readings import health_readings
 from fleetpulse.plans import health as plans
 from fleetpulse.plans import ingest, streams
@@ -53,3 +53,7 @@ def test_stored_documents_are_in_order_over_many_files(spark, sf_small, few_rows
     ingest.store_telemetry_documents(spark, sf_small, str(tmp_path / "docs"))
     files = [f for f in os.listdir(tmp_path / "docs") if f.endswith(".parquet")]
     assert len(files) > few_rows
+
+
+def test_clean_readings_spread_over_more_tasks(spark, sf_small, few_rows):
+    assert _used(cleaning.clean_readings(T.telemetry(spark, sf_small))) > few_rows
