@@ -57,3 +57,17 @@ def test_stored_documents_are_in_order_over_many_files(spark, sf_small, few_rows
 
 def test_clean_readings_spread_over_more_tasks(spark, sf_small, few_rows):
     assert _used(cleaning.clean_readings(T.telemetry(spark, sf_small))) > few_rows
+
+
+def test_state_of_the_firing_stream_follows_the_batch_size(spark, sf_small, few_rows, monkeypatch, tmp_path):
+    T.telemetry(spark, sf_small).limit(400).write.parquet(str(tmp_path / "telemetry.parquet"))
+    monkeypatch.setattr(windows, "TASK_ROWS", 5)
+    seen, run = [], streams.run_available
+
+    def watched(*args, **kwargs):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        run(*args, **kwargs)
+
+    monkeypatch.setattr(streams, "run_available", watched)
+    assert streams.health_firings(spark, str(tmp_path)).count() > 0
+    assert seen == [10] and int(spark.conf.get("spark.sql.shuffle.partitions")) == few_rows
