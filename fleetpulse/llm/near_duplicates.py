@@ -88,14 +88,23 @@ def linked_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[i
     of their shingles count the intersections with all sets at once.
     """
     sizes = np.array([len(x) for x in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    shingles = shingles[order]
+    heads = np.append(True, shingles[1:] != shingles[:-1])
+    del shingles                # blocks hold millions of shingles: what is no longer needed goes at once
+    counts = np.diff(np.append(np.flatnonzero(heads), len(heads))).astype(np.int32)
+    ids = np.empty(len(heads), np.int32)
+    ids[order] = np.cumsum(heads, dtype=np.int32) - 1
+    postings = owners[order]
+    del order, heads
     starts = np.concatenate([[0], np.cumsum(sizes)])
     rarest_first = np.lexsort((counts[ids], owners))
-    place = np.arange(len(ids)) - starts[owners]
+    place = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes.tolist()])
     needed = (percent * sizes + 99) // 100
     live = np.unique(owners[(place <= (sizes - needed)[owners]) & (counts[ids[rarest_first]] > 1)])
-    postings = owners[np.argsort(ids, kind="stable")]
+    del rarest_first, place
     ends = np.cumsum(counts)
     parent = list(range(len(sets)))
 
