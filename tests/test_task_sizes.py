@@ -71,3 +71,16 @@ def test_state_of_the_firing_stream_follows_the_batch_size(spark, sf_small, few_
     monkeypatch.setattr(streams, "run_available", watched)
     assert streams.health_firings(spark, str(tmp_path)).count() > 0
     assert seen == [10] and int(spark.conf.get("spark.sql.shuffle.partitions")) == few_rows
+
+
+@pytest.fixture
+def rows_fit(monkeypatch, spark, sf_small):
+    """Spark's default number of tasks suffices for the readings, but not for their windows."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(windows, "TASK_ROWS", -(-T.telemetry(spark, sf_small).count() // tasks))
+    return tasks
+
+
+def test_tasks_of_topics_follow_the_windows(spark, sf_small, rows_fit):
+    files = [f for f in streams.write_topics(spark, sf_small).inputFiles() if "topic=fleet.processing.bus.storage" in f]
+    assert len(files) > rows_fit
