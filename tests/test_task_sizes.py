@@ -84,3 +84,7 @@ def rows_fit(monkeypatch, spark, sf_small):
 def test_tasks_of_topics_follow_the_windows(spark, sf_small, rows_fit):
     files = [f for f in streams.write_topics(spark, sf_small).inputFiles() if "topic=fleet.processing.bus.storage" in f]
     assert len(files) > rows_fit
+
+
+def test_tasks_of_profile_alerts_follow_the_windows(spark, sf_small, rows_fit):
+    assert _used(plans.profile_alerts(spark, sf_small)) > rows_fit
