@@ -62,7 +62,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts as piece ids and check that they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_pieces(docs, model, keep=("doc_id", "lang", "source", "text"))
+    # Stored in between, so that a task needs one Python worker at a time and not one for each direction.
+    encoded = stored(pieces.encode_pieces(docs, model, keep=("doc_id", "lang", "source", "text")), "piece-ids")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return pieces.decode_pieces(encoded, model).select("doc_id", "lang", "source", "piece_ids", same.alias("decodes_to_text"))
 

@@ -33,14 +33,19 @@ def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
 
 
 def map_slices(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-               rows: int = 1000) -> DataFrame:
-    """Apply ``work`` to slices of at most ``rows`` rows and 8 MB, or one longer row, which bounds a Python worker's memory."""
+               rows: int = 1000, done: Callable[[], None] | None = None) -> DataFrame:
+    """Apply ``work`` to slices of at most ``rows`` rows and 8 MB, or one longer row, which bounds a Python worker's memory.
+
+    ``done`` is called after the last slice of a task.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, rows):
                 if part.num_rows:
                     yield work(part)
+        if done:
+            done()
 
     return frame.mapInArrow(run, schema)
 

@@ -20,6 +20,19 @@ _UNITS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _NONE = np.int32(2**30)
 
 
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each id of a model decodes to."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [b"" if library.is_control(i) else bytes([i - library.piece_to_id("<0x00>")]) if library.is_byte(i)
+            else " ⁇ ".encode() if library.is_unknown(i)
+            else library.id_to_piece(i).replace(SPACE, " ").encode() for i in range(library.get_piece_size())]
+
+
+def decode_ids(ids: list[int], pieces: list[bytes]) -> str:
+    """Text of ids: pieces and bytes joined, without the space that encoding put in front."""
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
 class PieceModel:
     """Pieces of a byte-pair model and its merges, without the library's encoder.
 
@@ -32,9 +45,6 @@ class PieceModel:
         ids = range(library.get_piece_size())
         self.plain = {library.id_to_piece(i): i for i in ids if not (library.is_control(i) or library.is_byte(i) or library.is_unknown(i))}
         self.first_byte = library.piece_to_id("<0x00>")
-        self.bytes = [b"" if library.is_control(i) else bytes([i - self.first_byte]) if library.is_byte(i)
-                      else " ⁇ ".encode() if library.is_unknown(i)
-                      else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         ranks = {s: r for r, s in enumerate(sorted({library.get_score(i) for i in self.plain.values()}, reverse=True))}
         pairs = {}
         for piece, i in self.plain.items():
@@ -136,9 +146,10 @@ class PieceModel:
             cache.learn([cut for owner, cut in cuts if owner is cache])
         return [b"".join(map(cache.__getitem__, cut)) for cache, cut in cuts]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids: pieces and bytes joined, without the space that encoding put in front."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def forget(self) -> None:
+        """Drop the words learnt so far."""
+        self.words.clear()
+        self.units.clear()
 
 
 @lru_cache(maxsize=1)
@@ -146,6 +157,11 @@ def _model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
+@lru_cache(maxsize=1)
+def _decoder(content: bytes) -> list[bytes]:
+    return piece_bytes(content)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Return the ``keep`` columns and ``piece_ids`` of every whole text; a null text counts as empty and has none."""
     content = shared_bytes(docs.sparkSession, model_path)
@@ -158,7 +174,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", k
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
         return pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], ids], names=[*keep, "piece_ids"])
 
-    return map_slices(texts, encoded, f"{schema}, piece_ids array<int>")
+    # Spark keeps Python workers for later tasks, which should not find them full of words.
+    return map_slices(texts, encoded, f"{schema}, piece_ids array<int>", done=lambda: _model(content.value).forget())
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -167,6 +184,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(_model(content.value).decode)
+        pieces = _decoder(content.value)
+        return ids.map(lambda x: decode_ids(x, pieces))
 
     return encoded.withColumn("decoded", decoded("piece_ids"))

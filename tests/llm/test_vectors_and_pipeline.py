@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
+from fleetpulse.llm import pieces
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.frames import stored
 from fleetpulse.llm.small_world import SmallWorld
@@ -83,3 +86,19 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert len(seen["source mix"]) > 30
     last = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert len(last) == len(seen["source mix"]) and all(r["decodes_to_text"] for r in last)
+
+
+def test_encoding_holds_one_python_worker_a_task_and_leaves_no_words(spark):
+    docs = spark.createDataFrame([(i, f"some made-up words {i}", "en", "s") for i in range(40)], "doc_id long, text string, lang string, source string")
+    encoded = corpus_pipeline.encode_corpus(spark, docs, "")
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    assert encoded.filter("decodes_to_text").count() == 40
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+
+    def known(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(pieces._model(content).words)]})
+
+    assert {r["words"] for r in spark.range(0, 8, 1, 8).mapInArrow(known, "words long").collect()} == {0}
