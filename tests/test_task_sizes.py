@@ -88,3 +88,14 @@ def test_tasks_of_topics_follow_the_windows(spark, sf_small, rows_fit):
 
 def test_tasks_of_profile_alerts_follow_the_windows(spark, sf_small, rows_fit):
     assert _used(plans.profile_alerts(spark, sf_small)) > rows_fit
+
+
+def test_one_file_is_sent_to_many_tasks_by_several(spark, sf_small, few_rows, monkeypatch):
+    monkeypatch.setattr(windows, "DIRECT_TASKS", 7)
+    alerts = plans.profile_alerts(spark, sf_small)
+    spark.sparkContext.setJobGroup("alerts", "profile alerts of one file")
+    _used(alerts)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("alerts") for s in status.getJobInfo(job).stageIds}
+    assert 7 in {info.numTasks for info in map(status.getStageInfo, stages) if info}
